@@ -47,7 +47,8 @@ def _burst_summary(rows: DataFrame, gap_seconds: int) -> DataFrame:
     prev_end = F.lag("_end").over(w)
     local = local.withColumn("_new", F.when(prev_end.isNull() | (F.col("_start") - prev_end >= gap_seconds), 1).otherwise(0))
     local = local.withColumn("_gid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return local.withColumn("_window_start", F.min("_start").over(Window.partitionBy("session", "_gid")))
+    whole = Window.partitionBy("session", "_gid")
+    return local.withColumns({"_window_start": F.min("_start").over(whole), "_window_last": F.max("_end").over(whole)})
 
 
 def gap_sessions(logs: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
@@ -67,26 +68,34 @@ def gap_sessions(logs: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS,
 def label_gap_sessions(
     logs: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS, bucket_seconds: int = 3600
 ) -> DataFrame:
-    """Add ``window_start`` (start of the row's gap session) to log rows."""
+    """Add ``window_start`` and ``window_last`` (first and last event time of
+    the row's gap session) to log rows."""
     rows = _local_bursts(logs, gap_seconds, bucket_seconds)
     summary = _burst_summary(rows, gap_seconds)
-    # Per (session, bucket): local burst number -> gap-session start.  At most
+    # Per (session, bucket): local burst number -> gap-session bounds.  At most
     # bucket_seconds / gap_seconds + 1 entries, so the arrays stay tiny.
     mapping = summary.groupBy("session", _B).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(_L), F.col("_window_start")))).alias("_starts")
+        F.array_sort(F.collect_list(F.struct(F.col(_L), F.col("_window_start"), F.col("_window_last")))).alias(
+            "_bursts"
+        )
     )
     labelled = rows.join(mapping, on=["session", _B], how="inner")
-    start = F.element_at(F.col("_starts"), F.col(_L).cast("int"))["_window_start"]
-    return labelled.withColumn("window_start", F.timestamp_seconds(start)).drop(_T, _B, _L, "_starts")
+    burst = F.element_at(F.col("_bursts"), F.col(_L).cast("int"))
+    return labelled.withColumns(
+        {
+            "window_start": F.timestamp_seconds(burst["_window_start"]),
+            "window_last": F.timestamp_seconds(burst["_window_last"]),
+        }
+    ).drop(_T, _B, _L, "_bursts")
 
 
 def gap_session_records(logs: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS) -> DataFrame:
     """One session record per gap session, plus its ``window_start``."""
-    labelled = label_gap_sessions(logs, gap_seconds)
+    labelled = label_gap_sessions(logs, gap_seconds).drop("window_last")
     return session_aggregates(labelled, ["session", "window_start"]).select(*SESSION_RECORD_COLUMNS, "window_start")
 
 
 def gap_session_transcripts(logs: DataFrame, gap_seconds: int = rules.SESSION_GAP_SECONDS) -> DataFrame:
     """Transcripts with order, key and fallback wrap-around taken per gap session."""
-    labelled = label_gap_sessions(logs, gap_seconds)
+    labelled = label_gap_sessions(logs, gap_seconds).drop("window_last")
     return transcript_rows(sequenced_logs(labelled, ["session", "window_start"])).select(*TRANSCRIPT_COLUMNS, "turn_no")

@@ -34,7 +34,8 @@ def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> D
     """One row per group of ``keys`` with every session-record column.
 
     The first key is the session id; further keys (such as a gap-session
-    start) are kept as extra columns after the ten record columns.
+    start) are kept as extra columns after the ten record columns, followed
+    by ``first_ts``, the raw timestamp string of the first row.
     """
     keys = list(keys)
     flagged = with_flags(logs)
@@ -67,6 +68,7 @@ def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> D
         sentiment.alias("sentiment_score"),
         F.coalesce(F.col("_shopper"), F.lit(rules.UNDEFINED_SHOPPER)).alias("ext_shopper_id"),
         *keys[1:],
+        F.col("_first_ts").alias("first_ts"),
     )
 
 

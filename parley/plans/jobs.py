@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.operators import gaps, normalize, predicates, sessions, transcripts
-from parley.sources import tables
+from parley.operators import backfill as backfill_ops
+from parley.operators import compaction, gaps, metrics, normalize, predicates, sessions, table_maintenance, transcripts
+from parley.sources import exports, tables
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,3 +205,118 @@ def gap_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_session_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.gap_session_transcripts(_logs(spark, tables_dir))
+
+# --- reports --------------------------------------------------------------------
+
+
+# Default parameters of the parameterised jobs (one week of traffic; a day pattern).
+DEFAULT_RANGE_START = "2026-03-09T00:00:00Z"
+DEFAULT_RANGE_END = "2026-03-16T00:00:00Z"
+DEFAULT_EXPORT_PATTERN = "2026-03-14"
+
+
+def daily_session_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.daily_session_metrics(session_records(spark, tables_dir))
+
+
+def csat_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.csat_distribution(session_records(spark, tables_dir))
+
+
+def shopper_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.shopper_sessions(session_records(spark, tables_dir))
+
+
+def fallback_trigger_messages(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    return metrics.fallback_trigger_messages(transcripts_table(spark, tables_dir), k)
+
+
+def intent_confidence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.intent_confidence_stats(_logs(spark, tables_dir))
+
+
+def approx_daily_shoppers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_daily_shoppers(session_records(spark, tables_dir))
+
+
+def approx_depth_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_depth_percentiles(session_records(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.quarantine_summary(rejected_logs(spark, tables_dir))
+
+
+def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.duplicate_log_lines(read_log_files(spark, tables_dir))
+
+
+def log_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.log_type_daily_counts(_logs(spark, tables_dir))
+
+
+# --- table maintenance ------------------------------------------------------------
+
+
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.RECORD_HISTORY)
+
+
+def _transcript_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.TRANSCRIPT_HISTORY)
+
+
+def dedupe_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.dedupe_session_table(_history(spark, tables_dir))
+
+
+def conflicting_record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.conflicting_record_keys(_history(spark, tables_dir))
+
+
+def orphan_transcript_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.orphan_transcript_rows(_history(spark, tables_dir), _transcript_history(spark, tables_dir))
+
+
+def audit_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.audit_session_table(session_records(spark, tables_dir), _history(spark, tables_dir))
+
+
+def upsert_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.upsert_session_table(session_records(spark, tables_dir), _history(spark, tables_dir))
+
+
+def upsert_transcript_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table_maintenance.upsert_transcript_table(transcripts_table(spark, tables_dir), _transcript_history(spark, tables_dir))
+
+
+# --- export bucket ------------------------------------------------------------------
+
+
+def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.read_table(spark, tables_dir, tables.EXPORT_OBJECTS)
+
+
+def load_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.load_export_records(_objects(spark, tables_dir))
+
+
+def load_export_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.load_export_transcripts(_objects(spark, tables_dir))
+
+
+def select_exports(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_EXPORT_PATTERN) -> DataFrame:
+    return compaction.select_exports(_objects(spark, tables_dir), pattern).select("object_name", "kind", "size_bytes")
+
+
+# --- backfills ------------------------------------------------------------------------
+
+
+def backfill_range(
+    spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END
+) -> DataFrame:
+    return backfill_ops.backfill_range(_logs(spark, tables_dir), start, end)
+
+
+def complete_sessions(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_RANGE_END) -> DataFrame:
+    return backfill_ops.complete_sessions(_logs(spark, tables_dir), cutoff)
