@@ -30,18 +30,15 @@ def _last_where(condition: Column, value: Column) -> Column:
     return F.max(F.when(condition, F.struct(*order, value.alias("_v"))))["_v"]
 
 
-def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> DataFrame:
-    """One row per group of ``keys`` with every session-record column.
+def record_aggregations() -> list[Column]:
+    """Aggregate expressions of a session record over flagged log rows.
 
-    The first key is the session id; further keys (such as a gap-session
-    start) are kept as extra columns after the ten record columns, followed
-    by ``first_ts``, the raw timestamp string of the first row.
+    All are mergeable (partial aggregation in batch, session-window state in
+    streaming); ``finish_records`` turns them into record columns.
     """
-    keys = list(keys)
-    flagged = with_flags(logs)
     fb = F.col("feedback_score")
     shopper = F.col("ext_shopper_id")
-    agg = flagged.groupBy(*keys).agg(
+    return [
         F.min("timestamp").alias("_first_ts"),
         F.count_if(F.col("is_fallback")).alias("num_fallback_triggered"),
         F.coalesce(F.bool_or(F.col("intent") == rules.ESCALATION_INTENT), F.lit(False)).alias("escalated"),
@@ -50,16 +47,21 @@ def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> D
         _last_where(fb > 0, fb).alias("_csat"),
         F.sum(F.col("sentiment_score") * F.col("sentiment_magnitude")).alias("_sentiment_sum"),
         _last_where(shopper != rules.UNDEFINED_SHOPPER, shopper).alias("_shopper"),
-    )
+    ]
+
+
+def finish_records(agg: DataFrame, session: str, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """Record columns from ``record_aggregations`` output, then ``extra``
+    columns and ``first_ts`` (raw timestamp string of the first row)."""
     depth = F.col("conversation_depth")
     sentiment = F.when(
         depth > 0, F.coalesce(round_half_even_exact(F.try_divide(F.col("_sentiment_sum"), depth)), F.lit(0.0))
     ).otherwise(F.lit(0.0))
-    session = F.col(keys[0])
+    sid = F.col(session)
     return agg.select(
-        F.concat(session, F.lit("_"), F.col("_first_ts")).alias("record_key"),
+        F.concat(sid, F.lit("_"), F.col("_first_ts")).alias("record_key"),
         micro_instant(F.col("_first_ts")).alias("timestamp"),
-        session.alias("session_id"),
+        sid.alias("session_id"),
         "num_fallback_triggered",
         "escalated",
         F.when(F.col("_bm"), F.lit(rules.ORIGIN_BUSINESS_MESSAGES)).otherwise(F.lit(rules.ORIGIN_WEB)).alias("origin"),
@@ -67,11 +69,23 @@ def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> D
         F.coalesce(F.col("_csat"), F.lit(rules.NO_CSAT)).cast("long").alias("csat"),
         sentiment.alias("sentiment_score"),
         F.coalesce(F.col("_shopper"), F.lit(rules.UNDEFINED_SHOPPER)).alias("ext_shopper_id"),
-        *keys[1:],
+        *extra,
         F.col("_first_ts").alias("first_ts"),
     )
 
 
+def session_aggregates(logs: DataFrame, keys: Sequence[str] = ("session",)) -> DataFrame:
+    """One row per group of ``keys`` with every session-record column.
+
+    The first key is the session id; further keys (such as a gap-session
+    start) are kept as extra columns after the ten record columns, followed
+    by ``first_ts``, the raw timestamp string of the first row.
+    """
+    keys = list(keys)
+    agg = with_flags(logs).groupBy(*keys).agg(*record_aggregations())
+    return finish_records(agg, keys[0], keys[1:])
+
+
 def session_records(logs: DataFrame) -> DataFrame:
     """The per-session analytics record, one row per session id over all time."""
     return session_aggregates(logs).select(*SESSION_RECORD_COLUMNS)

@@ -75,3 +75,10 @@ REJECT_REASONS = (
 # Default bucket width for splitting one session's rows across tasks: the
 # first 13 characters of a timestamp, i.e. its UTC hour.
 ORDER_BUCKET_CHARS = 13
+
+# Source name given to topic messages where a sink file name would stand.
+TOPIC_SOURCE = "topic"
+# Session id of heartbeat messages: a scheduler publishes one every few
+# minutes so that event time keeps advancing on a quiet stream and idle
+# sessions still close.  Heartbeat sessions never reach the outputs.
+HEARTBEAT_SESSION = "__heartbeat__"
