@@ -14,6 +14,17 @@ from parley import rules
 from parley.functions.time import utc_date
 from parley.operators.predicates import is_fallback
 
+# Reference SQL (DuckDB) over log_lines, used to test duplicate_log_lines.
+DUPLICATE_SINK_LINES_SQL = """
+SELECT value, count(*) AS copies,
+       min({'f': source_file, 'l': line_no}).f AS first_file,
+       min({'f': source_file, 'l': line_no}).l AS first_line_no
+FROM log_lines
+WHERE regexp_full_match(source_file, 'dialogflow_agent/[^/]+/[^/]+/[^/]+/[^/]+\\.json') AND value <> ''
+GROUP BY value
+HAVING count(*) > 1
+"""
+
 
 def daily_session_metrics(records: DataFrame) -> DataFrame:
     """Per UTC day and channel: sessions, depth, fallbacks, escalations, ratings."""

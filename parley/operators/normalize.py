@@ -31,6 +31,13 @@ from parley.schemas import ENVELOPE_DDL, LOG_FIELDS
 # Columns that identify one raw line.
 LINE_KEY = ["source_file", "line_no"]
 
+# Reference SQL (DuckDB): the raw lines of files in the sink layout.
+SINK_LINES_SQL = """
+SELECT source_file, line_no, value
+FROM log_lines
+WHERE regexp_full_match(source_file, 'dialogflow_agent/[^/]+/[^/]+/[^/]+/[^/]+\\.json')
+"""
+
 
 @dataclass(frozen=True)
 class ParseOptions:

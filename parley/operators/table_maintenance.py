@@ -13,6 +13,39 @@ from pyspark.sql import functions as F
 
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 
+# Reference SQL (DuckDB) over the history tables, used to test the operators.
+DISTINCT_RECORD_ROWS_SQL = """
+SELECT record_key, timestamp, session_id, num_fallback_triggered, escalated, origin,
+       conversation_depth, csat, sentiment_score, ext_shopper_id, count(*) AS copies
+FROM record_history
+GROUP BY ALL
+"""
+
+CONFLICTING_RECORD_KEYS_SQL = """
+WITH versions AS (
+  SELECT record_key, conversation_depth, count(*) AS copies
+  FROM record_history
+  WHERE record_key IS NOT NULL
+  GROUP BY record_key, timestamp, session_id, num_fallback_triggered, escalated, origin,
+           conversation_depth, csat, sentiment_score, ext_shopper_id
+)
+SELECT record_key, sum(copies)::BIGINT AS n_rows, count(*) AS n_versions, max(conversation_depth) AS max_depth
+FROM versions
+GROUP BY record_key
+HAVING count(*) >= 2
+"""
+
+ORPHAN_KEYS_SQL = """
+WITH r AS (SELECT record_key AS key, count(*) AS n FROM record_history WHERE record_key IS NOT NULL GROUP BY 1),
+     t AS (SELECT record_lookup_key AS key, count(*) AS n FROM transcript_history
+           WHERE record_lookup_key IS NOT NULL GROUP BY 1)
+SELECT coalesce(r.key, t.key) AS key,
+       CASE WHEN r.key IS NULL THEN 'no_record' ELSE 'no_transcript' END AS side,
+       coalesce(r.n, t.n) AS n_rows
+FROM r FULL OUTER JOIN t ON r.key = t.key
+WHERE r.key IS NULL OR t.key IS NULL
+"""
+
 
 def dedupe_session_table(history: DataFrame) -> DataFrame:
     """One row per distinct full record row, with the number of copies."""
