@@ -30,7 +30,9 @@ _L = "_local_burst"
 
 def _local_bursts(logs: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
     t = F.unix_seconds(F.col("event_time"))
-    rows = logs.withColumns({_T: t, _B: F.floor(t / F.lit(bucket_seconds))})
+    # One explicit shuffle by (session, bucket), read by the burst window, the
+    # burst summary and the join back, so upstream work (parsing) runs once.
+    rows = logs.withColumns({_T: t, _B: F.floor(t / F.lit(bucket_seconds))}).repartition("session", _B)
     w = Window.partitionBy("session", _B).orderBy(_T)
     prev = F.lag(_T).over(w)
     starts = F.when(prev.isNull() | (F.col(_T) - prev >= gap_seconds), 1).otherwise(0)

@@ -39,7 +39,9 @@ def sequence_within_groups(
     ``bucket`` must never decrease along ``order`` within a group.
     """
     keys, order = list(keys), list(order)
-    rows = df.withColumn(BUCKET, bucket)
+    # One explicit shuffle by (group, bucket): the bucket summary, the join and
+    # the window all read this exchange, so upstream work (parsing) runs once.
+    rows = df.withColumn(BUCKET, bucket).repartition(*keys, BUCKET)
     first_row = F.min(F.struct(*[F.col(c) for c in order], F.col(flag).alias("_flag")))
     summary = rows.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"), first_row.alias("_first"))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
