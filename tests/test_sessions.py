@@ -1,4 +1,4 @@
-"""Session records and transcripts: reference cases, edge cases, model checks."""
+"""Session records and transcripts: worked examples, edge cases, model checks."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def _transcript(spark, rows):
     return [r.asDict() for r in transcripts.transcripts(logs_df(spark, rows)).orderBy("turn_no").collect()]
 
 
-def test_reference_case_a(spark):
+def test_worked_case_a(spark):
     rec = _records(spark, CASE_A)
     assert rec["record_key"] == "Test_Session_2020-10-31T18:00:00.000Z"
     assert (rec["num_fallback_triggered"], rec["escalated"], rec["origin"], rec["conversation_depth"]) == (1, False, "SITE", 3)
@@ -65,7 +65,7 @@ def test_reference_case_a(spark):
     assert [r["fallback_trigger"] for r in tr] == [False, False, False, False, False, True, False]
 
 
-def test_reference_cases_b_and_c(spark):
+def test_worked_cases_b_and_c(spark):
     b = [dict(r, origin="BM") for r in CASE_A[:2]]
     rec = _records(spark, b)
     assert (rec["conversation_depth"], rec["origin"], rec["csat"]) == (0, "BM", -1)
