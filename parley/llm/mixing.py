@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.plans.workspace import new_run_folder
+from parley.llm.storage import Workspace
 
 #: Words that place a text in a topic; the first topic with a word in the text wins.
 TOPIC_WORDS: dict[str, tuple[str, ...]] = {
@@ -51,12 +51,6 @@ def _key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit("null"))
 
 
-def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a small table to shared storage and read it back, which cuts its lineage."""
-    df.coalesce(1).write.parquet(f"{folder}/{name}")
-    return df.sparkSession.read.parquet(f"{folder}/{name}")
-
-
 def _targets(cells: DataFrame, margin: str, wanted: Mapping[str | None, float] | None, smoothing: float) -> DataFrame:
     """Target share of every value of a margin, adding up to 1."""
     shares = cells.groupBy(margin).agg(F.sum("tokens").alias("have"))
@@ -73,7 +67,7 @@ def _targets(cells: DataFrame, margin: str, wanted: Mapping[str | None, float] |
 def rake(
     cells: DataFrame,
     margins: Sequence[str],
-    folder: str,
+    work: Workspace,
     wanted: Mapping[str, Mapping[str | None, float]] | None = None,
     smoothing: float = SMOOTHING,
 ) -> DataFrame:
@@ -86,8 +80,8 @@ def rake(
     for margin in margins:
         cells = cells.join(_targets(cells, margin, (wanted or {}).get(margin), smoothing), margin)
     total = cells.agg(F.sum("tokens")).first()[0] or 1.0
-    cells = _stored(cells.withColumn("weight", F.col("tokens") / total), folder, "cells-0")
-    for cycle in range(1, MAX_CYCLES + 1):
+    cells = work.keep(cells.withColumn("weight", F.col("tokens") / total), 1)
+    for _ in range(MAX_CYCLES):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin in margins:
             target, sums = F.col(f"{margin}_target"), cells.groupBy(margin).agg(F.sum("weight").alias("total"))
@@ -97,7 +91,7 @@ def rake(
                 .withColumn("weight", F.coalesce(F.col("weight") * F.try_divide(target, F.col("total")), F.lit(0.0)))
                 .drop("total")
             )
-        cells = _stored(cells, folder, f"cells-{cycle}")
+        cells = work.keep(cells, 1)
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
             break
     return cells.select(*margins, "tokens", "weight")
@@ -138,7 +132,6 @@ def mix(
     go together.  All columns pass through, with ``keep_probability`` added (or
     replaced).
     """
-    spark: SparkSession = docs.sparkSession
     docs = docs.where(F.col("text").rlike(r"\S"))
     margins = {"_source": _key(F.col("source")), "_lang": _key(F.col("lang")), "_topic": _key(topic(F.col("text")))}
     cells = (
@@ -147,11 +140,11 @@ def mix(
         .agg(F.sum("tokens").alias("tokens"))
         .where("tokens > 0")
     )
-    folder = new_run_folder(spark, "mixing")
+    work = Workspace(docs.sparkSession, "mixing")
     targets = {f"_{name}": values for name, values in (wanted or {}).items()}
-    cells = rake(_stored(cells, folder, "cells"), list(margins), folder, targets, smoothing)
+    cells = rake(work.keep(cells, 1), list(margins), work, targets, smoothing)
     chance = F.least(F.lit(1.0), F.coalesce(F.try_divide("weight", "tokens") * _rate(cells, keep), F.lit(0.0)))
-    chances = _stored(cells.select(*margins, chance.alias("_chance")), folder, "chances")
+    chances = work.keep(cells.select(*margins, chance.alias("_chance")), 1)
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     kept = [c for c in docs.columns if c.lower() != "keep_probability"]
     rows = docs.select(F.struct(*kept).alias("row"), *(c.alias(n) for n, c in margins.items()))

@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, language, licences, mixing, nearest, privacy
+from parley.llm import decontamination, language, licences, mixing, near_duplicates, nearest, privacy
 from parley.sources.tables import read_table
 
 #: Session setting with the secret key of pseudonyms; without it, every run draws its own.
@@ -61,6 +61,11 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return privacy.hide_private_data(read_table(spark, tables_dir, "documents"), pseudonym_key(spark))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document whose 3-word shingles agree to 85 percent, and the one to keep."""
+    return near_duplicates.find_groups(_texts(spark, tables_dir), shingle_words=3, link_percent=85)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector, by integer inner product."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", nearest.scaled(F.col("embedding")).alias("vector"))

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from parley.llm import mixing as m
+from parley.llm.storage import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, _chance string"
 
@@ -33,9 +34,9 @@ def test_kept_tokens_follow_the_targets(spark):
     assert kept.where("_chance is null").count() == 0, "documents without text are dropped"
 
 
-def test_raked_weights_match_every_margin(spark, scratch):
+def test_raked_weights_match_every_margin(spark):
     cells = spark.createDataFrame([(a, b, float(1 + a * b * b)) for a in range(4) for b in range(3)], "a int, b int, tokens double").selectExpr("concat('=', a) a", "concat('=', b) b", "tokens")
-    out = m.rake(cells, ["a", "b"], scratch, {"a": {"0": 1, "1": 1, "2": 1, "3": 1}, "b": {"0": 5, "1": 3, "2": 2}}).toPandas()
+    out = m.rake(cells, ["a", "b"], Workspace(spark, "rake"), {"a": {"0": 1, "1": 1, "2": 1, "3": 1}, "b": {"0": 5, "1": 3, "2": 2}}).toPandas()
     assert (out.groupby("a").weight.sum() - 0.25).abs().max() < 0.01
     assert (out.groupby("b").weight.sum() - [0.5, 0.3, 0.2]).abs().max() < 0.01
 
