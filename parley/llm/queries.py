@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, language, licences, mixing, near_duplicates, nearest, privacy
+from parley.llm import decontamination, language, licences, mixing, near_duplicates, nearest, privacy, repeated_passages, scoring
 from parley.sources.tables import read_table
 
 #: Session setting with the secret key of pseudonyms; without it, every run draws its own.
@@ -40,6 +40,13 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that a tenth of them is held out from."""
+    scored = scoring.score_texts(_texts(spark, tables_dir), _fold(10) != 0)
+    first = ["doc_id", (_fold(10) == 0).alias("held_out")]
+    return scored.select(*first, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents sampled so that sources, languages and topics approach their target token weights."""
     return mixing.mix(read_table(spark, tables_dir, "documents"))
@@ -66,6 +73,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.find_groups(_texts(spark, tables_dir), shingle_words=3, link_percent=85)
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without passages of 13 words that an earlier one has."""
+    cleaned = repeated_passages.remove_repeats(_texts(spark, tables_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector, by integer inner product."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", nearest.scaled(F.col("embedding")).alias("vector"))
