@@ -10,9 +10,9 @@ fingerprints travel between them:
 2. Windows whose phrase also occurs in another document may recur.  Each
    group reports those once, which confirms recurring passages and their first
    document.
-3. Each group compiles the confirmed passages that it holds into an
-   Aho-Corasick automaton over words, and streams its documents through it to
-   locate every occurrence.
+3. Each group joins its recurring windows into passages, compiles those into
+   an Aho-Corasick automaton over words, and streams its documents through it
+   to locate every occurrence.
 
 A passage in very many documents is one row a group, not one a document.
 """
@@ -126,23 +126,36 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_byte
 
 
 def _locate(words: Words, ids: np.ndarray, windows: _Windows, passages: pa.Table, size: int) -> np.ndarray:
-    """Which words lie in an occurrence of a passage whose first document is an earlier one."""
+    """Which words lie in a passage that earlier documents have.
+
+    A passage is a longest run of recurring windows in some document, kept
+    with the latest first document of its windows.  Documents after that one
+    lose every occurrence; a document's own runs are all among the passages.
+    """
     gone = np.zeros(len(words), dtype=bool)
     if not len(passages):
         return gone
+    order = np.argsort(passages.column("window").to_numpy().view(np.uint64))
+    known = passages.column("window").to_numpy().view(np.uint64)[order]
+    at = np.minimum(np.searchsorted(known, windows.hash), len(known) - 1)
+    first = passages.column("first").to_numpy()[order][at]
+    repeats = np.flatnonzero((known[at] == windows.hash) & (first < ids[windows.text]))
+    if not len(repeats):
+        return gone
+    start, text = windows.start[repeats], windows.text[repeats]
+    run = np.flatnonzero(np.concatenate([[True], (np.diff(start) > 1) | (np.diff(text) > 0)]))
+    latest = np.maximum.reduceat(first[repeats], run)
+    stops = start[np.append(run[1:], len(start)) - 1] + size
     _, letters = np.unique(words.fingerprints(), return_inverse=True)
-    hashes, firsts = passages.column("window").to_numpy().view(np.uint64), passages.column("first").to_numpy()
-    known, at = np.unique(windows.hash, return_index=True)
-    starts = windows.start[at[np.searchsorted(known, hashes)]]
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    for pattern, first in zip(letters[starts[:, None] + np.arange(size)].tolist(), range(len(firsts)), strict=True):
-        automaton.add_word(tuple(pattern), first)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for a, b, newest in zip(start[run].tolist(), stops.tolist(), latest.tolist(), strict=True):
+        automaton.add_word(tuple(letters[a:b].tolist()), (b - a, newest))
     automaton.make_automaton()
     for doc, a, b in zip(ids.tolist(), words.first.tolist(), words.first[1:].tolist(), strict=False):
-        hits = np.array(list(automaton.iter(tuple(letters[a:b].tolist()))), dtype=np.int64).reshape(-1, 2)
-        ends = hits[firsts[hits[:, 1]] < doc, 0]
         edges = np.zeros(b - a + 1, dtype=np.int32)
-        edges[ends - size + 1] += 1
-        edges[ends + 1] -= 1
+        for end, (length, newest) in automaton.iter(tuple(letters[a:b].tolist())):
+            if newest < doc:
+                edges[end - length + 1] += 1
+                edges[end + 1] -= 1
         gone[a:b] = np.cumsum(edges[:-1]) > 0
     return gone
