@@ -82,6 +82,8 @@ def write_batch_file(rows: DataFrame, columns: list[str], path: str, partitions:
         .option("escape", '"')
         .option("emptyValue", "")
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

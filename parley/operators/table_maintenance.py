@@ -136,8 +136,3 @@ def upsert_transcript_table(fresh: DataFrame, history: DataFrame) -> DataFrame:
     keys = fresh.select("record_lookup_key").distinct()
     kept = history.join(keys, on="record_lookup_key", how="left_anti").dropDuplicates()
     return fresh.select(*TRANSCRIPT_COLUMNS).unionByName(kept.select(*TRANSCRIPT_COLUMNS))
-
-
-def append_rows(history: DataFrame, fresh: DataFrame, columns: list[str]) -> DataFrame:
-    """Table contents after an append: old rows as they were, then the new rows."""
-    return history.select(*columns).unionByName(fresh.select(*columns))

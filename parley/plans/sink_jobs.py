@@ -70,6 +70,11 @@ LOG_TABLE_COLUMNS = [
     "event",
     "origin",
     "ext_shopper_id",
+    "sentiment_score",
+    "sentiment_magnitude",
+    "match_confidence",
+    "feedback_score",
+    "raw_payload",
     "event_time",
     "event_date",
 ]
@@ -107,7 +112,8 @@ def backfill_sessions(
     rerunning a range changes nothing.
     """
     root = out or workspace.new_run_folder(spark, "backfill")
-    folder = f"{root}/range={start}_{end}".replace(":", "-")
+    name = f"range={start}_{end}".replace(":", "-")
+    folder = f"{root}/{name}"
     logs = jobs._logs(spark, tables_dir)
     kept = backfill_ops.backfill_sessions(logs, start, end)
     kept.write.mode("overwrite").parquet(f"{folder}/records")

@@ -12,7 +12,6 @@ DIALOGFLOW_RESPONSE = "dialogflow_response"
 CONVERSATION_REQUEST = "conversation_request"
 CONVERSATION_RESPONSE = "conversation_response"
 FULFILLMENT_ERROR = "dialogflow_fulfillment_error_response"
-UNKNOWN_LOG_TYPE = "unknown"
 
 # Channel (origin) labels: web chat and business messaging.
 ORIGIN_WEB = "SITE"
@@ -42,8 +41,6 @@ SHOPPER_PREFIX_LEN = 13
 UNDEFINED_SHOPPER = "undefined"
 NO_CSAT = -1
 
-# Sink layout of the hourly log files: dialogflow_agent/<a>/<b>/<c>/<name>.json
-SINK_ROOT = "dialogflow_agent"
 SINK_FILE_PATTERN = r"^dialogflow_agent/[^/]+/[^/]+/[^/]+/[^/]+\.json\z"
 
 # Accepted timestamp shape: YYYY-MM-DDTHH:MM:SS, optional 1-9 fraction digits, Z.
@@ -61,16 +58,6 @@ TRANSCRIPT_FILE_PREFIX = "conversation_record_"
 RECORD_BATCH_PREFIX = "analytics_batch_"
 TRANSCRIPT_BATCH_PREFIX = "conversations_batch_"
 
-# Reasons a raw line is quarantined, in the order they are tested.
-REJECT_REASONS = (
-    "invalid_json",
-    "missing_envelope_field",
-    "missing_payload_field",
-    "missing_intent",
-    "invalid_payload",
-    "empty_array",
-    "invalid_timestamp",
-)
 
 # Default bucket width for splitting one session's rows across tasks: the
 # first 13 characters of a timestamp, i.e. its UTC hour.

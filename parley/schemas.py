@@ -28,24 +28,6 @@ LOG_FIELDS = [
     "raw_payload",
 ]
 
-LOG_ROW = T.StructType(
-    [
-        T.StructField("session", T.StringType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("intent", T.StringType()),
-        T.StructField("origin", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("event", T.StringType()),
-        T.StructField("log_type", T.StringType()),
-        T.StructField("request_id", T.StringType()),
-        T.StructField("sentiment_score", T.DoubleType()),
-        T.StructField("sentiment_magnitude", T.DoubleType()),
-        T.StructField("match_confidence", T.DoubleType()),
-        T.StructField("feedback_score", T.LongType()),
-        T.StructField("ext_shopper_id", T.StringType()),
-        T.StructField("raw_payload", T.StringType()),
-    ]
-)
 
 # Session record table (analytic records), in column order.
 SESSION_RECORD = T.StructType(
@@ -81,14 +63,6 @@ TRANSCRIPT_ROW = T.StructType(
 )
 TRANSCRIPT_COLUMNS = TRANSCRIPT_ROW.fieldNames()
 
-# Raw sink lines as stored in the log_lines table.
-LOG_LINE = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
 
 # Topic messages as stored in the log_messages table.
 LOG_MESSAGE = T.StructType(
@@ -98,13 +72,3 @@ LOG_MESSAGE = T.StructType(
         T.StructField("data", T.BinaryType()),
     ]
 )
-
-# Listing of the export bucket.
-EXPORT_OBJECT = T.StructType(
-    [
-        T.StructField("object_name", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("updated", T.TimestampType()),
-        T.StructField("body", T.StringType()),
-    ]
-)

@@ -20,20 +20,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_if_few_splits(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Parsing raw logs is CPU-bound, so a small table stored as a single
-    Parquet row group would otherwise be parsed by one task.  Large inputs
-    already have many splits and are left alone (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sink lines: source_file, line_no, value."""
-    lines = read_table(spark, tables_dir, LOG_LINES).select("source_file", "line_no", "value")
-    return spread_if_few_splits(lines)
+    return read_table(spark, tables_dir, LOG_LINES).select("source_file", "line_no", "value")

@@ -14,6 +14,10 @@ from datetime import datetime, timedelta, timezone
 
 LAYOUT = re.compile(r"dialogflow_agent/[^/]+/[^/]+/[^/]+/[^/]+\.json")
 TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z")
+AGENT_INTENT = re.compile(r'intent_name: "([^"]*)"')
+AGENT_SPEECH = re.compile(r'speech: "([^"]*)"')
+AGENT_SCORE = re.compile(r"score: ([^\n]*)\n")
+RATING = re.compile(r"user feedback ([0-9]?)")
 NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
 _ABSENT = object()
 
@@ -118,25 +122,17 @@ def parse_line(value):
                 s = u.split("&")[0][13:]
                 row["ext_shopper_id"] = "undefined" if s == "null" else s
     elif lt == "dialogflow_response":
-        if 'intent_name: "' not in P:
+        intent = AGENT_INTENT.search(P)
+        if not intent:
             return "missing_intent", None
-        a = P.index('intent_name: "') + 14
-        if '"' not in P[a:]:
-            return "missing_intent", None
-        row["intent"] = P[a:P.index('"', a)]
-        if 'speech: "' in P:
-            b = P.index('speech: "') + 9
-            row["message"] = P[b:P.index('"', b)] if '"' in P[b:] else ""
-        if "score: " in P:
-            c = P.index("score: ") + 7
-            if "\n" in P[c:]:
-                raw = P[c:P.index("\n", c)]
-                if NUMBER.fullmatch(raw):
-                    row["match_confidence"] = float(raw)
-        if row["intent"] == "User Feedback" and "user feedback " in P:
-            d = P.index("user feedback ") + 14
-            ch = P[d:d + 1]
-            row["feedback_score"] = int(ch) if ch in "0123456789" and ch else 0
+        speech, score, rating = AGENT_SPEECH.search(P), AGENT_SCORE.search(P), RATING.search(P)
+        row["intent"] = intent[1]
+        if speech:
+            row["message"] = speech[1]
+        if score and NUMBER.fullmatch(score[1]):
+            row["match_confidence"] = float(score[1])
+        if rating and intent[1] == "User Feedback":
+            row["feedback_score"] = int(rating[1] or 0)
     elif lt == "conversation_response":
         pj = _strict_loads(P)
         if pj is _ABSENT:
@@ -202,50 +198,52 @@ def py_round3(x):
     return 0.0 if v == 0 else v
 
 
-def fold_session(rows, key_session=None):
-    """Session record and transcript of one session's rows (any order)."""
+def _latest(values, none):
+    return next(reversed([v for v in values if v != none]), none)
+
+
+def session_record(rows):
+    """Expected record of one session, each field stated on its own."""
     rows = sorted(rows, key=order_key)
-    first = rows[0]
-    key = first["session"] + "_" + first["timestamp"]
-    rec = dict(record_key=key, timestamp=micro_time(first["timestamp"]), session_id=first["session"],
-               num_fallback_triggered=0, escalated=False, origin="SITE", conversation_depth=0, csat=-1,
-               sentiment_score=0.0, ext_shopper_id="undefined")
-    trans = []
-    for i, r in enumerate(rows):
-        if r["origin"] == "BM":
-            rec["origin"] = "BM"
-        if r["intent"] == "customer.support":
-            rec["escalated"] = True
-        if r["ext_shopper_id"] != "undefined":
-            rec["ext_shopper_id"] = r["ext_shopper_id"]
-        if is_fallback(r):
-            rec["num_fallback_triggered"] += 1
-        if is_customer(r):
-            rec["conversation_depth"] += 1
-            cust, agent = r["message"], ""
-        else:
-            cust, agent = "", r["message"]
-        if r["feedback_score"] > 0:
-            rec["csat"] = r["feedback_score"]
-        trans.append(dict(record_lookup_key=key, timestamp=micro_time(r["timestamp"]), customer=cust, agent=agent,
-                          intent=r["intent"], event=r["event"], sentiment_score=r["sentiment_score"],
-                          sentiment_magnitude=r["sentiment_magnitude"], fallback_trigger=False,
-                          match_confidence=r["match_confidence"], turn_no=i + 1,
-                          source_file=r["source_file"], line_no=r["line_no"]))
-    if rec["conversation_depth"] > 0:
-        s = sum(r["sentiment_score"] * r["sentiment_magnitude"] for r in rows)
-        rec["sentiment_score"] = py_round3(s / rec["conversation_depth"])
-    for i, r in enumerate(rows):
-        if is_fallback(r):
-            trans[i - 1]["fallback_trigger"] = True
-    return rec, trans
+    turns = sum(map(is_customer, rows))
+    mood = sum(r["sentiment_score"] * r["sentiment_magnitude"] for r in rows)
+    return {
+        "record_key": "{session}_{timestamp}".format(**rows[0]),
+        "timestamp": micro_time(rows[0]["timestamp"]),
+        "session_id": rows[0]["session"],
+        "num_fallback_triggered": sum(map(is_fallback, rows)),
+        "escalated": "customer.support" in {r["intent"] for r in rows},
+        "origin": "BM" if "BM" in {r["origin"] for r in rows} else "SITE",
+        "conversation_depth": turns,
+        "csat": _latest([r["feedback_score"] or -1 for r in rows], -1),
+        "sentiment_score": py_round3(mood / turns) if turns else 0.0,
+        "ext_shopper_id": _latest([r["ext_shopper_id"] for r in rows], "undefined"),
+    }
+
+
+def session_turns(rows):
+    """Expected transcript: a turn is a trigger if the next one, cyclically, is a fallback."""
+    rows = sorted(rows, key=order_key)
+    same = ("intent", "event", "sentiment_score", "sentiment_magnitude", "match_confidence", "source_file", "line_no")
+    return [
+        {name: row[name] for name in same}
+        | {
+            "record_lookup_key": session_record(rows[:1])["record_key"],
+            "timestamp": micro_time(row["timestamp"]),
+            "customer": row["message"] if is_customer(row) else "",
+            "agent": "" if is_customer(row) else row["message"],
+            "fallback_trigger": is_fallback(following),
+            "turn_no": number,
+        }
+        for number, (row, following) in enumerate(zip(rows, rows[1:] + rows[:1], strict=True), 1)
+    ]
 
 
 def sessions(accepted):
     groups = defaultdict(list)
     for r in accepted:
         groups[r["session"]].append(r)
-    return {s: fold_session(rs) for s, rs in groups.items()}
+    return {s: (session_record(rs), session_turns(rs)) for s, rs in groups.items()}
 
 
 def gap_groups(accepted, gap=900):

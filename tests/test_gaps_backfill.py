@@ -42,7 +42,7 @@ def test_gap_records_match_model(spark, data_dir, table):
     got = {(r.session_id, r.window_start): r.asDict() for r in gaps.gap_session_records(logs).collect()}
     assert len(got) == len(groups)
     for key, rows in groups.items():
-        rec, _ = model.fold_session(rows)
+        rec = model.session_record(rows)
         g = dict(got[key])
         g.pop("window_start")
         assert g == rec

@@ -35,14 +35,15 @@ def t(hm):
     return f"2020-10-31T{hm}:00.000Z"
 
 
-CASE_A = [
-    dict(timestamp=t("18:00"), log_type="dialogflow_request", message="hi"),
-    dict(timestamp=t("18:05"), log_type="dialogflow_response", message="Good Morning!", intent="Default Welcome Intent", match_confidence=1.0),
-    dict(timestamp=t("18:10"), log_type="dialogflow_request", message="How are you?", sentiment_score=0.8, sentiment_magnitude=0.08),
-    dict(timestamp=t("18:15"), log_type="dialogflow_response", message="I'm doing great!", intent="agent.howareyou", match_confidence=0.9),
-    dict(timestamp=t("18:15"), log_type="dialogflow_request", message="user feedback 5", match_confidence=0.9, feedback_score=5),
-    dict(timestamp=t("18:20"), log_type="dialogflow_request", message="glyp glorp"),
-    dict(timestamp=t("18:25"), log_type="dialogflow_response", message="I'm sorry, I can't understand that.", intent="Default Fallback Intent", match_confidence=0.3),
+# A made-up visit: a late order, one misunderstood question, a rating.
+LATE_ORDER = [
+    dict(timestamp=t("09:00"), log_type="dialogflow_request", event="WELCOME"),
+    dict(timestamp=t("09:01"), log_type="dialogflow_response", message="Welcome to the shop", intent="Greeting", match_confidence=1.0),
+    dict(timestamp=t("09:02"), log_type="dialogflow_request", message="my parcel is late", sentiment_score=-0.5, sentiment_magnitude=0.6),
+    dict(timestamp=t("09:03"), log_type="dialogflow_response", message="It arrives on Friday", intent="order.status", match_confidence=0.8),
+    dict(timestamp=t("09:04"), log_type="dialogflow_request", message="blue or teal?"),
+    dict(timestamp=t("09:05"), log_type="dialogflow_response", message="Please say that again", intent="Default Fallback Intent", match_confidence=0.2),
+    dict(timestamp=t("09:06"), log_type="dialogflow_response", message="Thanks", intent="User Feedback", feedback_score=7, ext_shopper_id="881"),
 ]
 
 
@@ -54,29 +55,29 @@ def _transcript(spark, rows):
     return [r.asDict() for r in transcripts.transcripts(logs_df(spark, rows)).orderBy("turn_no").collect()]
 
 
-def test_worked_case_a(spark):
-    rec = _records(spark, CASE_A)
-    assert rec["record_key"] == "Test_Session_2020-10-31T18:00:00.000Z"
-    assert (rec["num_fallback_triggered"], rec["escalated"], rec["origin"], rec["conversation_depth"]) == (1, False, "SITE", 3)
-    assert (rec["csat"], rec["sentiment_score"], rec["ext_shopper_id"]) == (5, 0.021, "undefined")
-    tr = _transcript(spark, CASE_A)
-    # Rows 3 and 4 share a timestamp; ties go by log type, so the request comes first.
-    assert [r["customer"] != "" for r in tr] == [False, False, True, True, False, True, False]
-    assert [r["fallback_trigger"] for r in tr] == [False, False, False, False, False, True, False]
-
-
-def test_worked_cases_b_and_c(spark):
-    b = [dict(r, origin="BM") for r in CASE_A[:2]]
-    rec = _records(spark, b)
-    assert (rec["conversation_depth"], rec["origin"], rec["csat"]) == (0, "BM", -1)
-    c = b + [
-        dict(timestamp=t("18:00"), log_type="dialogflow_request", message="Can I speak with someone", origin="BM"),
-        dict(timestamp=t("18:05"), log_type="dialogflow_response", message="Absolutely! Give us a call.", intent="customer.support", match_confidence=1.0, origin="BM"),
+def test_visit_with_one_fallback(spark):
+    rec = _records(spark, LATE_ORDER)
+    assert rec["record_key"] == "Test_Session_2020-10-31T09:00:00.000Z"
+    assert (rec["num_fallback_triggered"], rec["escalated"], rec["origin"], rec["conversation_depth"]) == (1, False, "SITE", 2)
+    assert (rec["csat"], rec["sentiment_score"], rec["ext_shopper_id"]) == (7, -0.15, "881")
+    turns = _transcript(spark, LATE_ORDER)
+    assert [r["turn_no"] for r in turns if r["customer"]] == [3, 5]
+    assert [r["turn_no"] for r in turns if r["fallback_trigger"]] == [5]
+
+
+def test_messaging_visit_that_ends_with_a_person(spark):
+    quiet = [dict(r, origin="BM") for r in LATE_ORDER[:2]]
+    rec = _records(spark, quiet)
+    assert (rec["conversation_depth"], rec["origin"], rec["csat"], rec["escalated"]) == (0, "BM", -1, False)
+    handed_over = [
+        *quiet,
+        dict(timestamp=t("09:30"), log_type="dialogflow_response", message="A colleague takes over", intent="customer.support"),
+        dict(timestamp=t("09:30"), log_type="dialogflow_request", message="a human, please"),
     ]
-    rec = _records(spark, c)
+    rec = _records(spark, handed_over)
     assert (rec["escalated"], rec["conversation_depth"], rec["origin"]) == (True, 1, "BM")
-    order = [r["agent"] or r["customer"] for r in _transcript(spark, c)]
-    assert order == ["hi", "Can I speak with someone", "Good Morning!", "Absolutely! Give us a call."]
+    # At equal times the request's log type sorts first.
+    assert [r["agent"] or r["customer"] for r in _transcript(spark, handed_over)][2:] == ["a human, please", "A colleague takes over"]
 
 
 def test_fallback_rules_and_wraparound(spark):
@@ -134,7 +135,7 @@ def test_large_session_spans_buckets(spark):
     df = logs_df(spark, rows)
     tr = transcripts.transcripts(df).orderBy("turn_no").collect()
     accepted = [dict(DEFAULTS, session="Test_Session", source_file="f", line_no=i, **r) for i, r in enumerate(rows)]
-    _, expected = model.fold_session(accepted)
+    expected = model.session_turns(accepted)
     assert [r.turn_no for r in tr] == list(range(1, len(rows) + 1))
     assert [r.fallback_trigger for r in tr] == [e["fallback_trigger"] for e in expected]
 
