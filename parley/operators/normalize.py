@@ -63,6 +63,16 @@ def sink_lines(lines: DataFrame) -> DataFrame:
     return lines.where(in_sink_layout(F.col("source_file")))
 
 
+def payload_bodies(lines: DataFrame) -> DataFrame:
+    """Text of every string ``textPayload`` from its first '{' on ('' without one)."""
+    text = F.col("_env.textPayload")
+    df = with_strict_json_struct(lines, "_env", F.col("value"), "textPayload variant").where(variant_is_string(text))
+    df = df.select(*LINE_KEY, variant_field(text, "$").alias("_text"))
+    brace = F.instr("_text", "{")
+    body = F.when(brace > 0, F.substring(F.col("_text"), brace, F.length("_text"))).otherwise(F.lit(""))
+    return df.select(*LINE_KEY, body.alias("raw_payload"))
+
+
 def _envelope(df: DataFrame) -> DataFrame:
     df = with_strict_json_struct(df, "_env", F.col("value"), ENVELOPE_DDL)
     tp = F.col("_env.textPayload")
@@ -87,6 +97,8 @@ def parse_log_lines(lines: DataFrame, options: ParseOptions = ParseOptions()) ->
     (``env_*``, ``text_payload``), the 14 log fields, ``reject_reason`` (null
     for accepted lines) and ``event_time`` (whole UTC seconds).
     """
+    # A key that a payload repeats is no fault: its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = _envelope(lines)
     log_type = F.col("env_log_type")
     P = F.col("raw_payload")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators import backfill as backfill_ops
-from parley.operators import compaction, gaps, metrics, normalize, predicates, sessions, table_maintenance, transcripts
+from parley.operators import compaction, exchanges, gaps, metrics, normalize, predicates, sessions, table_maintenance, transcripts
 from parley.sources import exports, tables
 
 
@@ -48,13 +48,15 @@ def log_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_body(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payload body (text from the first '{') of every JSON line with a textPayload."""
-    p = _parsed(spark, tables_dir)
-    return p.where(F.col("text_payload").isNotNull()).select("source_file", "line_no", "raw_payload")
+    """Payload body (text from the first '{') of every JSON line with a string textPayload."""
+    return normalize.payload_bodies(read_log_files(spark, tables_dir))
 
 
 def _type_rows(spark: SparkSession, tables_dir: str, log_type: str) -> DataFrame:
-    return _logs(spark, tables_dir).where(F.col("log_type") == log_type)
+    """Lines of one log type with a readable payload; a malformed timestamp does not matter here."""
+    reason = F.col("reject_reason")
+    readable = reason.isNull() | (reason == "invalid_timestamp")
+    return _parsed(spark, tables_dir).where(readable & (F.col("log_type") == log_type))
 
 
 def user_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +253,16 @@ def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.duplicate_log_lines(read_log_files(spark, tables_dir))
 
 
+def turn_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer request, bot answer, webhook outcome and response time of every exchange."""
+    return exchanges.turn_exchanges(_logs(spark, tables_dir))
+
+
+def intent_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one intent follows another within a visit."""
+    return exchanges.intent_flow(_logs(spark, tables_dir))
+
+
 def log_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.log_type_daily_counts(_logs(spark, tables_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.time import utc_date
 from parley.operators import backfill as backfill_ops
-from parley.operators import compaction, sessions, transcripts
+from parley.operators import compaction, normalize, sessions, transcripts
 from parley.plans import batch, jobs, workspace
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 from parley.sinks import csv_export
@@ -83,10 +83,12 @@ LOG_TABLE_COLUMNS = [
 def normalized_log_table(
     spark: SparkSession, tables_dir: str, table: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Ingest sink lines into a log table partitioned by event date.
+    """Ingest sink lines into a log table partitioned by event date and source folder.
 
-    Reruns replace only the dates they cover (dynamic partition overwrite);
-    rejected lines go to the quarantine folder.
+    A rerun over the files of a folder replaces only rows that came from that
+    folder, so late lines of an earlier date leave that date's other rows
+    alone.  Ingest all files of a folder together.  Rejected lines go to the
+    quarantine folder.
     """
     run = None if (table and quarantine) else workspace.new_run_folder(spark, "log-table")
     table = table or f"{run}/logs"
@@ -94,11 +96,71 @@ def normalized_log_table(
     stage = f"{quarantine}/_stage"
     batch.stage_parsed_lines(tables.log_lines(spark, tables_dir), stage)
     logs = batch.staged_logs(spark, stage).withColumn("event_date", utc_date(F.col("event_time")))
-    table_sink.overwrite_partitions(logs.select(*LOG_TABLE_COLUMNS), table, ["event_date"])
+    folder = F.translate(F.regexp_extract("source_file", "^(.*)/", 1), "/", "-").alias("source_folder")
+    table_sink.overwrite_partitions(logs.select(*LOG_TABLE_COLUMNS, folder), table, ["event_date", "source_folder"])
     batch.staged_rejects(spark, stage).write.mode("overwrite").parquet(f"{quarantine}/lines")
     return spark.read.parquet(table).select(*LOG_TABLE_COLUMNS)
 
 
+def rejected_logs(
+    spark: SparkSession, tables_dir: str, quarantine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Write rejected lines with their reasons to a new quarantine folder and return them.
+
+    With ``strict`` the job fails on the first rejected line instead.
+    """
+    parsed = jobs._parsed(spark, tables_dir)
+    if strict:
+        parsed = normalize.assert_no_rejects(parsed)
+    folder = quarantine or f"{workspace.new_run_folder(spark, 'quarantine')}/lines"
+    normalize.rejected_rows(parsed).drop("session").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def upsert_session_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the session table with fresh records in place of rows with their keys.
+
+    ``target`` must be a new folder: readers keep the old table until they
+    are pointed to the new one, and a failed run harms neither.
+    """
+    target = target or f"{workspace.new_run_folder(spark, 'upsert')}/analytic_records"
+    jobs.upsert_session_table(spark, tables_dir).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def upsert_transcript_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write the transcript table with fresh transcripts in place of rows with their keys, to a new folder."""
+    target = target or f"{workspace.new_run_folder(spark, 'upsert')}/conversation_records"
+    jobs.upsert_transcript_table(spark, tables_dir).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def backfill_folder(root: str, start: str, end: str) -> str:
+    """Folder of one range's backfill, which holds ``records`` and ``transcripts``."""
+    return f"{root}/" + f"range={start}_{end}".replace(":", "-")
+
+
+def reconcile_backfill(
+    spark: SparkSession, streamed: DataFrame, streamed_transcripts: DataFrame, backfill: str, target: str
+) -> DataFrame:
+    """Write streamed and backfilled sessions as one, each conversation once.
+
+    ``backfill`` is a ``backfill_folder``.  Records go to ``<target>/records``
+    and the transcripts of exactly those records to ``<target>/transcripts``;
+    ``target`` must be new.  The inputs stay as they are, so a repeated run
+    gives the same tables.
+    """
+    backfilled = spark.read.parquet(f"{backfill}/records")
+    backfill_ops.reconcile_backfill(streamed, backfilled).write.parquet(f"{target}/records")
+    records = spark.read.parquet(f"{target}/records")
+    surviving = records.where("source = 'stream'").select(F.col("record_key").alias("record_lookup_key"))
+    kept = streamed_transcripts.join(surviving, "record_lookup_key", "left_semi")
+    columns = [*TRANSCRIPT_COLUMNS, "turn_no"]
+    rows = spark.read.parquet(f"{backfill}/transcripts").select(*columns).unionByName(kept.select(*columns))
+    rows.write.parquet(f"{target}/transcripts")
+    return records
+
+
 def backfill_sessions(
     spark: SparkSession,
     tables_dir: str,
@@ -111,9 +173,7 @@ def backfill_sessions(
     Outputs go to a folder named by the range and are overwritten, so
     rerunning a range changes nothing.
     """
-    root = out or workspace.new_run_folder(spark, "backfill")
-    name = f"range={start}_{end}".replace(":", "-")
-    folder = f"{root}/{name}"
+    folder = backfill_folder(out or workspace.new_run_folder(spark, "backfill"), start, end)
     logs = jobs._logs(spark, tables_dir)
     kept = backfill_ops.backfill_sessions(logs, start, end)
     kept.write.mode("overwrite").parquet(f"{folder}/records")
