@@ -132,9 +132,13 @@ def labelled_sample(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     Documents are picked by id and language alone; texts are read only for
     those picked.
     """
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    ids = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(rank))
+    draws = usable.select("doc_id", "lang", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)).alias("draw"))
+    # The picked rows are those with the smallest draws, so most others need not be ranked.
+    sizes = draws.groupBy("lang").agg(F.count("*").alias("docs"))
+    low = draws.join(sizes, "lang").where(F.col("draw") * F.col("docs") < 2 * per_language + 100)
+    rank = Window.partitionBy("lang").orderBy("draw", "doc_id")
+    ids = low.withColumn("rank", F.row_number().over(rank))
     ids = ids.where(F.col("rank") <= per_language).select("doc_id").distinct()
     return usable.select("doc_id", "text", "lang").join(ids, "doc_id", "left_semi")
 
