@@ -9,7 +9,9 @@ the similarity and filters candidates, and full shingle sets confirm links.
 Lists are never expanded into all their pairs.  First each member meets only
 the list's smallest document, which already joins groups of copies; then only
 members that are still in different groups meet.  No link between groups is
-lost, and a group of n copies costs about n comparisons.
+lost, and a group of n copies costs about n comparisons.  Before that second
+step, documents are left out that share too few shingles with all other groups
+together to be linked with any one of them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SLACK = 35
 #: Most documents and bytes of shingle sets that are compared with each other at once.
 CELL_DOCUMENTS = 1000
 CELL_BYTES = 16 << 20
+#: Bytes of shingle sets in a part whose shingles are reported once, on average.
+PART_BYTES = 1 << 20
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -131,6 +135,63 @@ def _full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return texts.join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, shingles binary")
 
 
+def _flat(part: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of a part's documents, the row of each, and the number of shingles a row."""
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in part.column("shingles")]
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    return np.concatenate([np.empty(0, dtype=np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes), sizes
+
+
+def _may_link(members: DataFrame, work: Workspace, percent: int) -> DataFrame:
+    """Ids of the members (doc_id, component, shingles) that a member of another group could be linked with.
+
+    Linked sets x and y have at least percent / (100 + percent) of their
+    summed sizes in common, and y is no smaller than the smallest set that has
+    any one of these shingles.  So x goes if, for every possible size of y, too
+    few of its shingles occur in sets of other groups that are this small.  No
+    link is lost.  Parts of the members report each shingle once, which keeps
+    shingles of very many documents small.
+    """
+    size = members.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(size // PART_BYTES + 1)).cast("int"))
+
+    def report(part: pa.Table) -> pa.Table:
+        shingles, row, sizes = _flat(part)
+        order = np.argsort(shingles, kind="stable")
+        shingles, row = shingles[order], row[order]
+        first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+        component = part.column("component").to_numpy()[row]
+        return pa.table(
+            {
+                "part": pa.array([part.column("part")[0].as_py()] * len(first), pa.int32()),
+                "shingle": shingles[first].view(np.int64),
+                "low": np.minimum.reduceat(component, first),
+                "high": np.maximum.reduceat(component, first),
+                "least": np.minimum.reduceat(sizes[row], first),
+            }
+        )
+
+    def judge(part: pa.Table, shared: pa.Table) -> pa.Table:
+        shingles, row, sizes = _flat(part)
+        shared = shared.sort_by("shingle")
+        known, least = shared.column("shingle").to_numpy(), shared.column("least").to_numpy()
+        at = np.searchsorted(known, shingles.view(np.int64))
+        met = np.append(known, 0)[at] == shingles.view(np.int64)
+        met &= at < len(known)
+        row, least = row[met], least[at[met]]
+        least = np.maximum(least, -(-percent * sizes[row] // 100))
+        order = np.lexsort((least, row))
+        row, least = row[order], least[order]
+        common = np.arange(1, len(row) + 1) - np.searchsorted(row, row)
+        enough = (100 + percent) * common >= percent * (sizes[row] + least)
+        return pa.table({"doc_id": part.column("doc_id").to_numpy()[np.unique(row[enough])]})
+
+    found = work.keep(dealt.groupBy("part").applyInArrow(report, "part int, shingle long, low long, high long, least long"))
+    several = found.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("least").alias("least"))
+    shared = found.select("part", "shingle").join(several.where("low != high").select("shingle", "least"), "shingle")
+    return dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(judge, "doc_id long")
+
+
 def _cells(members: DataFrame) -> DataFrame:
     """Deal the members of long lists into blocks, and every pair of blocks into a cell of bounded size."""
     sizes = members.groupBy("value").agg(F.greatest(F.count("*") / CELL_DOCUMENTS, F.sum(F.octet_length("shingles")) / CELL_BYTES).alias("load"))
@@ -245,7 +306,10 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, link_percen
     )
     torn = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     still_open = placed.where("doc_id != head").join(torn.select("value"), "value").select("value", "doc_id", "component")
-    more = work.keep(_compare_lists(work.keep(still_open), lists, sets, link_percent).distinct())
+    still_open = work.keep(still_open)
+    members = work.keep(still_open.select("doc_id", "component").distinct().join(sets, "doc_id"))
+    likely = still_open.join(work.keep(_may_link(members, work, link_percent)), "doc_id", "left_semi")
+    more = work.keep(_compare_lists(likely, lists, sets, link_percent).distinct())
     if more.limit(1).count():
         group = smallest_reachable(links.unionAll(more), work)
     groups = distinct.join(group.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
