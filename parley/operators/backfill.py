@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley import rules
-from parley.functions.time import utc_date
+from parley.functions.time import utc_date, whole_second_instant
 from parley.operators.gaps import gap_sessions, label_gap_sessions
 from parley.operators.sessions import session_aggregates
 from parley.schemas import SESSION_RECORD_COLUMNS
@@ -28,6 +28,17 @@ def _instant(value: str | datetime):
     return F.to_timestamp(F.lit(value), "yyyy-MM-dd'T'HH:mm:ssX")
 
 
+def lines_in_range(lines: DataFrame, start, end) -> DataFrame:
+    """Raw lines stamped in [start, end), to parse in place of the whole history.
+
+    Only the envelope's timestamp is decoded here.  Every line that parsing
+    would accept with an event time in the range is kept.  ``start`` may be None.
+    """
+    stamp = F.from_json("value", "timestamp string")["timestamp"]
+    at = whole_second_instant(stamp)
+    return lines.where(at < _instant(end) if start is None else (at >= _instant(start)) & (at < _instant(end)))
+
+
 def in_range(logs: DataFrame, start, end) -> DataFrame:
     """Rows with start <= event_time < end."""
     t = F.col("event_time")

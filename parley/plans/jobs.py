@@ -25,6 +25,12 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.accepted_rows(_parsed(spark, tables_dir))
 
 
+def _logs_between(spark: SparkSession, tables_dir: str, start: str | None, end: str) -> DataFrame:
+    """Accepted rows of a time range; payloads of other lines are not decoded."""
+    lines = normalize.sink_lines(tables.log_lines(spark, tables_dir))
+    return normalize.accepted_rows(normalize.parse_log_lines(backfill_ops.lines_in_range(lines, start, end)))
+
+
 # --- raw lines and parsing -------------------------------------------------
 
 
@@ -327,8 +333,8 @@ def select_exports(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_
 def backfill_range(
     spark: SparkSession, tables_dir: str, start: str = DEFAULT_RANGE_START, end: str = DEFAULT_RANGE_END
 ) -> DataFrame:
-    return backfill_ops.backfill_range(_logs(spark, tables_dir), start, end)
+    return backfill_ops.backfill_range(_logs_between(spark, tables_dir, start, end), start, end)
 
 
 def complete_sessions(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_RANGE_END) -> DataFrame:
-    return backfill_ops.complete_sessions(_logs(spark, tables_dir), cutoff)
+    return backfill_ops.complete_sessions(_logs_between(spark, tables_dir, None, cutoff), cutoff)

@@ -174,7 +174,7 @@ def backfill_sessions(
     rerunning a range changes nothing.
     """
     folder = backfill_folder(out or workspace.new_run_folder(spark, "backfill"), start, end)
-    logs = jobs._logs(spark, tables_dir)
+    logs = jobs._logs_between(spark, tables_dir, start, end)
     kept = backfill_ops.backfill_sessions(logs, start, end)
     kept.write.mode("overwrite").parquet(f"{folder}/records")
     closed = backfill_ops.complete_gap_rows(logs, start, end)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import model
 from parley.operators import backfill, gaps, normalize
+from parley.plans import jobs
 from test_sessions import logs_df
 
 
@@ -62,6 +63,25 @@ def test_backfill_range_and_complete_sessions(spark):
     assert len(kept) == 2
 
 
+@pytest.mark.parametrize("table", ["odd", "sf0.01"])
+def test_lines_of_a_range_parse_to_the_same_rows(spark, data_dir, table):
+    lines = spark.read.parquet(f"{data_dir}/{table}/log_lines.parquet")
+    start, end = "2026-03-09T00:00:00Z", "2026-03-16T00:00:00Z"
+    whole = backfill.in_range(normalize.normalize_logs(lines), start, end)
+    part = normalize.normalize_logs(backfill.lines_in_range(lines, start, end))
+    assert part.count() > 0
+    assert part.exceptAll(whole).isEmpty() and whole.exceptAll(part).isEmpty()
+    before = normalize.normalize_logs(backfill.lines_in_range(lines, None, end))
+    assert before.count() == normalize.normalize_logs(lines).where(F.col("event_time") < F.to_timestamp(F.lit(end))).count()
+
+
+def test_backfills_filter_lines_before_decoding_payloads(spark, data_dir):
+    plan = jobs.backfill_range(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    lowest = [line for line in plan.splitlines() if "Filter" in line][-1]
+    assert "try_to_timestamp" in lowest.lower() or "gettimestamp" in lowest.lower()
+    assert "variant" not in lowest
+
+
 def test_reconcile_backfill_replaces_covered_stream_rows(spark):
     rows = [dict(timestamp=_at(s)) for s in (0, 100, 5000)]
     df = logs_df(spark, rows)
