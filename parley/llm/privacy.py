@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import isqrt
 
@@ -173,7 +173,7 @@ def _credential(found: str, key: bytes) -> str:
     return found[:at] + _classes(found[at:], key)
 
 
-#: Kind, pattern and pseudonym; the first pattern that matches and validates at a place wins.
+#: Kind, pattern and pseudonym; the first pattern with a match that validates at a place wins.
 KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("email", r"[A-Za-z0-9][\w.%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     ("credential", r"(?:AKIA|ASIA)[A-Z0-9]{16}\b|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9]{20,}", _credential),
@@ -197,6 +197,18 @@ _TRIGGERS[[*b"0123456789@=:"]] = True
 _BEGIN = re.compile(r"(?<!\w)(?:[A-Za-z0-9][\w.%+-]{0,63}@|AKIA|ASIA|gh[pousr]_|sk-|(?i:password|passwd|pwd|secret|token|api|access)|[A-Z]{2}\d\d|\d|\+\d|\(\d)")
 
 
+_GROUP_END = re.compile(r"(?<=\w)\W")
+
+
+def _matches(pattern: re.Pattern[str], text: str, begin: int) -> Iterator[re.Match[str]]:
+    """The longest match at a place, then shorter ones that end with a whole word or group of digits."""
+    if longest := pattern.match(text, begin):
+        yield longest
+        for end in reversed([*_GROUP_END.finditer(text, begin, longest.end())]):
+            if shorter := pattern.fullmatch(text, begin, end.start()):
+                yield shorter
+
+
 def pseudonymise(
     text: str, key: bytes, make: Callable[[Callable[[str, bytes], str | None], str], str | None] | None = None
 ) -> tuple[str, list[dict[str, object]]]:
@@ -209,8 +221,8 @@ def pseudonymise(
     while begin := _BEGIN.search(text, search):
         search = begin.start() + 1
         for kind, pattern, rule in _PATTERNS:
-            match = pattern.match(text, begin.start())
-            new = make(rule, match[0]) if match else None
+            tried = ((match, make(rule, match[0])) for match in _matches(pattern, text, begin.start()))
+            match, new = next((pair for pair in tried if pair[1]), (None, None))
             if new:
                 length += match.start() - at
                 found.append({"kind": kind, "start": length, "pseudonym": new})
