@@ -8,6 +8,9 @@ document is looked up as a whole, and so is each of its lines.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ EQUIVALENT = (
     ("fulfil", "fulfill"),
     ("copyright owner", "copyright holder"),
     ("copyright owners", "copyright holders"),
+    ("https", "http"),
 )
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -48,7 +52,7 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Known texts: licence identifier and full text or usual notice.  A caller may add its own.
+#: Short known texts: licence identifier and full text or usual notice.  ``long_texts`` has the others.
 KNOWN: tuple[tuple[str, str], ...] = (
     ("MIT", _MIT),
     ("MIT", "MIT License " + _MIT),
@@ -75,7 +79,25 @@ KNOWN: tuple[tuple[str, str], ...] = (
 )
 
 #: How a line begins that only says whose work it is.
-_COPYRIGHT = r"(?:©|\(c\)|copyright[ :]*(?:©|\(c\)|\d|by\b)|all rights reserved)"
+_COPYRIGHT = r"(?:©|\(c\)|copyright[ :]*(?:©|\(c\)|\d|[\[{<]|by\b)|all rights reserved)"
+
+
+#: What stands between a licence's terms and advice on how to apply them, which copies often leave out.
+_LAST_TERMS = re.compile(r"END OF TERMS AND CONDITIONS")
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Licence identifier and text of the files in ``licence_texts``, with and without advice after the terms.
+
+    A file is named by its identifier, and by a word after ``_`` if a licence has several wordings.
+    """
+    out = []
+    for file in resources.files(__package__).joinpath("licence_texts").iterdir():
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
+        out.append((name, text))
+        if last := _LAST_TERMS.search(text):
+            out += [(name, text[: last.start()]), (name, text[: last.end()])]
+    return out
 
 
 def canonical_lines(text: Column) -> Column:
@@ -91,7 +113,7 @@ def canonical_lines(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, texts: DataFrame | None = None) -> DataFrame:
     """Digest and length of each known text (license_id, text) in canonical form."""
-    texts = texts or spark.createDataFrame(list(KNOWN), "license_id string, text string")
+    texts = texts or spark.createDataFrame([*KNOWN, *long_texts()], "license_id string, text string")
     whole = _whole(canonical_lines(F.col("text").cast("string")))
     return (
         texts.select("license_id", whole.alias("form"))
