@@ -6,11 +6,16 @@ id, chooses a mixture of distributions over the next id.  The distributions
 are re-estimated from soft counts while the attention is trained by gradient
 descent, so every probability is a sum over a few experts and no pass over the
 vocabulary is needed to score.
+
+Training on a sample gives a starting point.  ``gather`` then sums, over any
+number of texts in any order, what ``learn`` needs to fit every table to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,6 +24,9 @@ WINDOW = 32
 STRIDE = 24
 KEY, EXPERTS = 8, 32
 STEPS, BATCH, RATE = 1000, 64, 0.3
+#: Columns of gathered sums: expert shares by next id; shares found and expected by latest id and by
+#: attended id; slopes of queries and keys.  A last row holds the slopes of distances.
+NEXT, LATEST, QUERY, ATTENDED, KEYS = (slice(a, b) for a, b in pairwise(np.cumsum([0, EXPERTS, 2 * EXPERTS, KEY, 2 * EXPERTS, KEY]).tolist()))
 
 
 @dataclass
@@ -31,6 +39,14 @@ class AttentionModel:
     bias: np.ndarray
     distance: np.ndarray
     experts: np.ndarray
+    seen: dict[str, np.ndarray]  # squared slopes so far, which set the size of a step
+
+    def spread(self, row: np.ndarray) -> AttentionModel:
+        """The model over more ids, of which several may share a row of this one."""
+        tables = {name: getattr(self, name)[row] for name in ("query", "key", "value", "bias")}
+        experts = self.experts[row] / np.bincount(row, minlength=len(self.experts))[row][:, None].astype(np.float32)
+        seen = {name: self.seen[name][row] for name in ("query", "key")} | {"distance": self.seen["distance"]}
+        return AttentionModel(**tables, distance=self.distance, experts=experts, seen=seen)
 
     def _attend(self, ids: np.ndarray, queries: slice, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Attention and expert weights of windows (windows x positions of ids)."""
@@ -54,18 +70,86 @@ class AttentionModel:
         Windows overlap, so that every position is scored once with at least
         WINDOW - STRIDE positions of context where its text has them.
         """
-        n, before = len(ids), WINDOW - STRIDE
-        blocks = -(-n // STRIDE)
-        pad = lambda x, fill: np.concatenate([np.full(before, fill, x.dtype), x, np.full(blocks * STRIDE - n, fill, x.dtype)])
-        at = np.arange(blocks)[:, None] * STRIDE + np.arange(WINDOW)
-        ids, text = pad(ids, 0)[at], pad(text, -1)[at]
-        out = np.empty((blocks, STRIDE, self.bias.shape[1]), dtype=np.float32)
-        causal = np.arange(WINDOW) <= np.arange(before, WINDOW)[:, None]
-        for b in range(0, blocks, BATCH):
-            own = text[b : b + BATCH]
-            mask = (own[:, before:, None] == own[:, None, :]) & causal
-            out[b : b + BATCH] = self._attend(ids[b : b + BATCH], slice(before, None), mask)[1]
-        return out.reshape(-1, out.shape[2])[:n]
+        out = [self._attend(own, slice(WINDOW - STRIDE, None), mask)[1] for own, _, mask, _ in _windows(ids, ids, text)]
+        return np.concatenate(out).reshape(-1, self.bias.shape[1])[: len(ids)]
+
+    def no_sums(self) -> np.ndarray:
+        return np.zeros((len(self.bias) + 1, KEYS.stop))
+
+    def gather(self, ids: np.ndarray, targets: np.ndarray, text: np.ndarray, sums: np.ndarray) -> None:
+        """Add what these texts tell about every table to ``sums``."""
+        new = slice(WINDOW - STRIDE, None)
+        back = np.clip(np.arange(WINDOW)[new, None] - np.arange(WINDOW), 0, WINDOW - 1).ravel()
+        for x, y, mask, real in _windows(ids, targets, text):
+            weight, chosen = self._attend(x, new, mask)
+            part = chosen * self.experts[y]
+            part /= part.sum(axis=2, keepdims=True) + 1e-30
+            both = np.concatenate([part, chosen], axis=2) * real[:, :, None]
+            slope = both[:, :, EXPERTS:] - both[:, :, :EXPERTS]
+            gathered = slope @ self.value[x].transpose(0, 2, 1)
+            pull = weight * (gathered - (weight * gathered).sum(axis=2, keepdims=True))
+            asked = x[:, new]
+            _add(sums, y, NEXT, both[:, :, :EXPERTS])
+            _add(sums, asked, slice(LATEST.start, QUERY.stop), np.concatenate([both, pull @ self.key[x]], axis=2))
+            keys = pull.transpose(0, 2, 1) @ self.query[asked]
+            _add(sums, x, slice(ATTENDED.start, KEYS.stop), np.concatenate([weight.transpose(0, 2, 1) @ both, keys], axis=2))
+            sums[-1, :WINDOW] += np.bincount(back, weights=pull.sum(axis=0).ravel(), minlength=WINDOW)
+
+    def learn(self, sums: np.ndarray) -> AttentionModel:
+        """The model fitted to all gathered texts.
+
+        Experts are re-estimated from their shares.  Values and biases are
+        scaled by found over expected shares, half each as both add to the same
+        choice, which never makes the texts less likely.  Queries, keys and
+        distances take a step down their slope over all texts.
+        """
+        rows, soft = sums[:-1], np.maximum(sums[:-1, NEXT], 0)
+        positions = max(soft.sum(), 1)
+
+        def scaled(table: np.ndarray, at: slice) -> np.ndarray:
+            found, expected = np.split(np.maximum(rows[:, at], 0), 2, axis=1)
+            return (table + np.log((found + 1) / (expected + 1)) / 2).astype(np.float32)
+
+        def stepped(name: str, total: np.ndarray) -> np.ndarray:
+            slope = total * (WINDOW / positions)
+            return (getattr(self, name) - RATE * slope / np.sqrt(self.seen[name] + slope**2)).astype(np.float32)
+
+        return AttentionModel(
+            stepped("query", rows[:, QUERY]),
+            stepped("key", rows[:, KEYS]),
+            scaled(self.value, ATTENDED),
+            scaled(self.bias, LATEST),
+            stepped("distance", sums[-1, :WINDOW]),
+            _smooth(soft, soft.sum(axis=1) + 0.5),
+            self.seen,
+        )
+
+
+def _windows(ids: np.ndarray, targets: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Overlapping windows: ids, targets of the new positions, who may attend to whom, and which positions are real."""
+    n, before = len(ids), WINDOW - STRIDE
+    blocks = -(-n // STRIDE)
+    pad = lambda x, fill: np.concatenate([np.full(before, fill, x.dtype), x, np.full(blocks * STRIDE - n, fill, x.dtype)])
+    at = np.arange(blocks)[:, None] * STRIDE + np.arange(WINDOW)
+    ids, targets, text = pad(ids, 0)[at], pad(targets, 0)[at[:, before:]], pad(text, -1)[at]
+    causal = np.arange(WINDOW) <= np.arange(before, WINDOW)[:, None]
+    for b in range(0, blocks, BATCH):
+        own = text[b : b + BATCH]
+        yield ids[b : b + BATCH], targets[b : b + BATCH], (own[:, before:, None] == own[:, None, :]) & causal, own[:, before:] >= 0
+
+
+def _add(sums: np.ndarray, ids: np.ndarray, columns: slice, values: np.ndarray) -> None:
+    """Add a row of values for every id, of which some repeat."""
+    order = np.argsort(ids, axis=None)
+    ids = ids.ravel()[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    sums[ids[first], columns] += np.add.reduceat(values.reshape(len(ids), -1)[order], first, axis=0)
+
+
+def _smooth(soft: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Distributions from soft counts, with a little of the usual one in each."""
+    smooth = soft + 0.02 * usual[:, None] / usual.sum() * (soft.sum(axis=0) + 1e-9)
+    return (smooth / smooth.sum(axis=0)).astype(np.float32)
 
 
 def train(ids: np.ndarray, targets: np.ndarray, text: np.ndarray, size: int, seed: int = 3) -> AttentionModel:
@@ -74,8 +158,9 @@ def train(ids: np.ndarray, targets: np.ndarray, text: np.ndarray, size: int, see
     table = lambda width, scale: rng.normal(0, scale, (size, width)).astype(np.float32)
     usual = np.bincount(targets, minlength=size) + 0.5
     soft = usual[:, None] * np.exp(rng.normal(0, 0.5, (size, EXPERTS)))
-    model = AttentionModel(table(KEY, 0.3), table(KEY, 0.3), table(EXPERTS, 0.1), table(EXPERTS, 0.1), np.zeros(WINDOW, np.float32), (soft / soft.sum(axis=0)).astype(np.float32))
-    seen = {name: np.full(getattr(model, name).shape, 1e-3, np.float32) for name in ("query", "key", "value", "bias", "distance")}
+    model = AttentionModel(table(KEY, 0.3), table(KEY, 0.3), table(EXPERTS, 0.1), table(EXPERTS, 0.1), np.zeros(WINDOW, np.float32), (soft / soft.sum(axis=0)).astype(np.float32), {})
+    seen = model.seen
+    seen |= {name: np.full(getattr(model, name).shape, 1e-3, np.float32) for name in ("query", "key", "value", "bias", "distance")}
     causal = np.tril(np.ones((WINDOW, WINDOW), dtype=bool))
     back = np.clip(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0, WINDOW - 1)
     soft = soft * (BATCH * WINDOW * 20 / soft.sum())
@@ -103,6 +188,5 @@ def train(ids: np.ndarray, targets: np.ndarray, text: np.ndarray, size: int, see
         update("distance", np.broadcast_to(back, pull.shape), pull)
         soft *= 0.98
         np.add.at(soft, y.ravel(), part.reshape(-1, EXPERTS))
-        smooth = soft + 0.02 * usual[:, None] / usual.sum() * soft.sum(axis=0)
-        model.experts = (smooth / smooth.sum(axis=0)).astype(np.float32)
+        model.experts = _smooth(soft, usual)
     return model
