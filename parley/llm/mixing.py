@@ -80,7 +80,7 @@ def rake(
     for margin in margins:
         cells = cells.join(_targets(cells, margin, (wanted or {}).get(margin), smoothing), margin)
     total = cells.agg(F.sum("tokens")).first()[0] or 1.0
-    cells = work.keep(cells.withColumn("weight", F.col("tokens") / total), 1)
+    cells = work.keep(cells.withColumn("weight", F.col("tokens") / total))
     for _ in range(MAX_CYCLES):
         cells = cells.withColumn("off", F.lit(0.0))
         for margin in margins:
@@ -91,7 +91,7 @@ def rake(
                 .withColumn("weight", F.coalesce(F.col("weight") * F.try_divide(target, F.col("total")), F.lit(0.0)))
                 .drop("total")
             )
-        cells = work.keep(cells, 1)
+        cells = work.keep(cells)
         if (cells.agg(F.max("off")).first()[0] or 0.0) <= TOLERANCE:
             break
     return cells.select(*margins, "tokens", "weight")
@@ -142,9 +142,9 @@ def mix(
     )
     work = Workspace(docs.sparkSession, "mixing")
     targets = {f"_{name}": values for name, values in (wanted or {}).items()}
-    cells = rake(work.keep(cells, 1), list(margins), work, targets, smoothing)
+    cells = rake(work.keep(cells), list(margins), work, targets, smoothing)
     chance = F.least(F.lit(1.0), F.coalesce(F.try_divide("weight", "tokens") * _rate(cells, keep), F.lit(0.0)))
-    chances = work.keep(cells.select(*margins, chance.alias("_chance")), 1)
+    chances = work.keep(cells.select(*margins, chance.alias("_chance")))
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     kept = [c for c in docs.columns if c.lower() != "keep_probability"]
     rows = docs.select(F.struct(*kept).alias("row"), *(c.alias(n) for n, c in margins.items()))

@@ -41,6 +41,17 @@ def test_raked_weights_match_every_margin(spark):
     assert (out.groupby("b").weight.sum() - [0.5, 0.3, 0.2]).abs().max() < 0.01
 
 
+def test_cells_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(m, "MAX_CYCLES", 1)
+    cells = spark.range(0, 400, 1, 4).selectExpr("string(id) as a", "string(id % 3) as b", "double(id + 1) as tokens")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = m.rake(cells, ["a", "b"], Workspace(spark, "test"))
+        assert found.select(F.input_file_name()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_same_seed_same_choice_and_empty_table(spark, documents):
     docs = _corpus(spark)
     ids = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
