@@ -11,7 +11,20 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import decontamination, language, licences, mixing, near_duplicates, nearest, privacy, repeated_passages, scoring
+from parley.llm import (
+    decontamination,
+    hard_negatives,
+    language,
+    licences,
+    mixing,
+    near_duplicates,
+    nearest,
+    phrases,
+    privacy,
+    repeated_passages,
+    scoring,
+    similar,
+)
 from parley.sources.tables import read_table
 
 #: Session setting with the secret key of pseudonyms; without it, every run draws its own.
@@ -91,3 +104,25 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = _texts(spark, tables_dir, "lang").where(_fold(4) != 2)
     found = language.identify(docs, language.train(labelled))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector and its five best positives, three rows of other labels that come close.
+
+    A seventh of the labels is moved on by one, as if mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = nearest.scaled(F.col("embedding"), 256)
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors.where(F.col("vec_id") % 50 == 0), vectors)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of two to four words in every language."""
+    return phrases.find_collocations(_texts(spark, tables_dir, "lang"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors closest in direction to every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return similar.nearest_by_cosine(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.plans.workspace import new_run_folder
@@ -20,3 +22,11 @@ class Workspace:
         path = f"{self.folder}/table-{self.tables}"
         (df.coalesce(partitions) if partitions else df).write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep_all(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Write tables of one schema, one after the other, and return them as one."""
+        self.tables += 1
+        path = f"{self.folder}/table-{self.tables}"
+        for part in parts:
+            part.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)

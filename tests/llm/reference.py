@@ -80,3 +80,38 @@ def nearest(queries, rows, k):
     for q, a in queries:
         scored = sorted((-sum(x * y for x, y in zip(a, b, strict=True)), v) for v, b in rows if v != q and len(a) == len(b))
         yield from ((q, i + 1, v, -s) for i, (s, v) in enumerate(scored[:k]))
+
+
+def hard_negatives(anchors, rows, positives=5, negatives=3):
+    """(anchor, positive, rank, negative, positive score, negative score) by comparing all pairs."""
+    for a, own, v in anchors:
+        scored = sorted((-sum(x * y for x, y in zip(v, u, strict=True)), i, label) for i, label, u in rows if i != a and len(u) == len(v))
+        for score, p, _ in [s for s in scored if s[2] == own][:positives]:
+            fit = [(i, -s) for s, i, label in scored if label != own and 50 * -score <= 100 * -s <= 95 * -score]
+            yield from ((a, p, rank + 1, i, -score, s) for rank, (i, s) in enumerate(fit[:negatives]))
+
+
+def collocations(docs, least, most=2000):
+    """(lang, rank, phrase, a, l, r, n, score) with counts of all phrases in memory."""
+    counts = defaultdict(lambda: defaultdict(int))
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for k in range(1, 5):
+                for i in range(len(words) - k + 1):
+                    counts["und" if lang is None else lang][tuple(words[i : i + k])] += 1
+    for lang, f in counts.items():
+        found = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        longer = defaultdict(int)
+        for p, a in found.items():
+            for k in range(2, len(p)):
+                for i in range(len(p) - k + 1):
+                    longer[p[i : i + k]] = max(longer[p[i : i + k]], a)
+        out = []
+        for p, a in found.items():
+            if 100 * longer[p] < 80 * a:
+                score, k = min((2_000_000 * a // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p)))
+                out.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        total = sum(n for p, n in f.items() if len(p) == 1)
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(out)[:most]):
+            yield lang, rank + 1, phrase.decode(), -a, left, right, total, -score
