@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from math import isqrt
 
@@ -141,11 +141,26 @@ def _date(found: str, key: bytes) -> str | None:
 
 _CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _HEX = "0123456789abcdef"
+#: Characters that are permuted as one number.  Half of such a number is smaller than the digests that shift it.
+BLOCK = 32
 
 
 def _classes(found: str, key: bytes) -> str:
-    """Permute a string among all with the same kinds of characters in the same places."""
+    """Permute a string among all with the same kinds of characters in the same places.
+
+    A long string is permuted in blocks.  The key of a block depends on all
+    blocks before it, so strings that differ early share nothing after that.
+    """
     kinds = [_HEX] if re.fullmatch(r"(?=\d*[a-f])[0-9a-f]{8,}", found) else _CLASSES
+    out, before = [], hashlib.blake2b(key=key, digest_size=32)
+    for at in range(0, len(found), BLOCK):
+        block = found[at : at + BLOCK]
+        out.append(_block(block, kinds, before.digest() if at else key))
+        before.update(block.encode())
+    return "".join(out)
+
+
+def _block(found: str, kinds: Sequence[str], key: bytes) -> str:
     sets = [next((k for k in kinds if c in k), "") for c in found]
     value, size = 0, 1
     for c, kind in zip(found, sets, strict=True):
