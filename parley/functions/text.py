@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # exponent, surrounded by optional white space.
 _NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*\z"
 
+# Stands for dotless i while other letters change case (a private-use character).
+_DOTLESS = "\ue000"
+
 
 def find_after(text: Column, needle: str, start: Column) -> Column:
     """1-based position of ``needle`` at or after ``start``; 0 when absent."""
@@ -47,3 +50,15 @@ def digit_or_null(ch: Column) -> Column:
 def first_occurs_after_start(text: Column, needle: str) -> Column:
     """True when ``needle`` first occurs in ``text`` after its first character."""
     return F.coalesce(F.instr(text, needle) > 1, F.lit(False))
+
+
+def message_key(text: Column) -> Column:
+    """Text under which equal messages are found: case folded, without outer Unicode white space.
+
+    Lower, upper and lower case in turn fold all but a few letters ('ß' gives
+    'ss').  Dotless i keeps its place in between, and final sigma becomes an
+    ordinary one; both steps also keep the optimizer from merging the three.
+    """
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    upper = F.upper(F.translate(F.lower(trimmed), "ı", _DOTLESS))
+    return F.translate(F.lower(F.translate(upper, _DOTLESS, _DOTLESS)), "ς" + _DOTLESS, "σı")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley import rules
+from parley.functions.text import message_key
 from parley.functions.time import utc_date
 from parley.operators.predicates import is_fallback
 
@@ -65,13 +66,12 @@ def shopper_sessions(records: DataFrame) -> DataFrame:
 def fallback_trigger_messages(transcript: DataFrame, k: int = 50) -> DataFrame:
     """The k customer messages that most often preceded a bot fallback.
 
-    Messages are grouped case- and padding-insensitively (trimmed, lower-cased);
+    Messages are grouped whatever their case and outer white space;
     ranks are by row count, ties by message text.
     """
     customer = F.col("customer")
     candidates = transcript.where(F.col("fallback_trigger") & customer.isNotNull() & (customer != ""))
-    key = F.lower(F.regexp_replace(customer, r"^\s+|\s+$", ""))
-    grouped = candidates.groupBy(key.alias("message")).agg(
+    grouped = candidates.groupBy(message_key(customer).alias("message")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("record_lookup_key").alias("n_sessions")
     )
     # Ranking a global top-k needs one ordering over the aggregated groups;

@@ -8,18 +8,22 @@ returns what it wrote, read back from storage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.time import utc_date
 from parley.operators import backfill as backfill_ops
-from parley.operators import compaction, normalize, sessions, transcripts
+from parley.operators import compaction, intents, normalize, sessions, transcripts
 from parley.plans import batch, jobs, workspace
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 from parley.sinks import csv_export
 from parley.sinks import tables as table_sink
 from parley.sources import tables
 
+LOG = logging.getLogger(__name__)
+
 
 def export_session_csv(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
     """Write one CSV per session record and return the files read back."""
@@ -58,7 +62,8 @@ def batch_local_export(spark: SparkSession, tables_dir: str, folder: str | None
     return batch.run_batch(spark, tables.log_lines(spark, tables_dir), outputs)
 
 
-LOG_TABLE_COLUMNS = [
+# What readers of the log table get; the table also holds scores, ratings and the raw payload.
+LOG_TABLE_VIEW = [
     "source_file",
     "line_no",
     "session",
@@ -70,11 +75,6 @@ LOG_TABLE_COLUMNS = [
     "event",
     "origin",
     "ext_shopper_id",
-    "sentiment_score",
-    "sentiment_magnitude",
-    "match_confidence",
-    "feedback_score",
-    "raw_payload",
     "event_time",
     "event_date",
 ]
@@ -88,18 +88,20 @@ def normalized_log_table(
     A rerun over the files of a folder replaces only rows that came from that
     folder, so late lines of an earlier date leave that date's other rows
     alone.  Ingest all files of a folder together.  Rejected lines go to the
-    quarantine folder.
+    quarantine, which is partitioned by source folder in the same way and keeps
+    the lines of other folders.
     """
     run = None if (table and quarantine) else workspace.new_run_folder(spark, "log-table")
     table = table or f"{run}/logs"
     quarantine = quarantine or f"{run}/quarantine"
-    stage = f"{quarantine}/_stage"
+    stage = workspace.new_run_folder(spark, "log-stage")
     batch.stage_parsed_lines(tables.log_lines(spark, tables_dir), stage)
     logs = batch.staged_logs(spark, stage).withColumn("event_date", utc_date(F.col("event_time")))
     folder = F.translate(F.regexp_extract("source_file", "^(.*)/", 1), "/", "-").alias("source_folder")
-    table_sink.overwrite_partitions(logs.select(*LOG_TABLE_COLUMNS, folder), table, ["event_date", "source_folder"])
-    batch.staged_rejects(spark, stage).write.mode("overwrite").parquet(f"{quarantine}/lines")
-    return spark.read.parquet(table).select(*LOG_TABLE_COLUMNS)
+    rows = logs.select("*", folder)
+    table_sink.overwrite_partitions(rows, table, ["event_date", "source_folder"])
+    table_sink.overwrite_partitions(batch.staged_rejects(spark, stage).select("*", folder), f"{quarantine}/lines", ["source_folder"])
+    return spark.read.schema(rows.schema).parquet(table).select(*LOG_TABLE_VIEW)
 
 
 def rejected_logs(
@@ -222,3 +224,16 @@ def append_transcript_table(spark: SparkSession, tables_dir: str, table: str) ->
     """Append freshly computed transcript rows to ``table`` and return its contents."""
     table_sink.append_transcripts(jobs.transcripts_table(spark, tables_dir), table)
     return table_sink.read(spark, table)
+
+
+def suggest_intents(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write a suggested intent for every customer message and log how many held-out ones are right."""
+    out = out or f"{workspace.new_run_folder(spark, 'intents')}/suggestions"
+    messages = intents.customer_messages(jobs.turn_exchanges(spark, tables_dir))
+    stage = f"{workspace.new_run_folder(spark, 'intents')}/messages"
+    messages.write.parquet(stage)
+    intents.suggest_intents(spark.read.parquet(stage)).write.parquet(out)
+    found = spark.read.parquet(out)
+    checked, right = intents.held_out_accuracy(found)
+    LOG.info("suggested intents: %d of %d held-out messages are right", right, checked)
+    return found
