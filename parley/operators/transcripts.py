@@ -27,8 +27,8 @@ def sequenced_logs(logs: DataFrame, keys: Sequence[str] = ("session",), bucket_c
     return sequence_within_groups(flagged, list(keys), SESSION_ORDER, bucket, "is_fallback")
 
 
-def transcript_rows(sequenced: DataFrame) -> DataFrame:
-    """Transcript columns plus ``turn_no`` and the line key, from ``sequenced_logs``."""
+def transcript_rows(sequenced: DataFrame, *more: str) -> DataFrame:
+    """Transcript columns plus ``turn_no``, the line key and ``more`` columns, from ``sequenced_logs``."""
     customer, agent = speaker_columns(F.col("is_customer"), F.col("message"))
     return sequenced.select(
         F.concat(F.col("session"), F.lit("_"), F.col("group_first.timestamp")).alias("record_lookup_key"),
@@ -45,6 +45,7 @@ def transcript_rows(sequenced: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         F.col("timestamp").alias("raw_timestamp"),
+        *more,
     )
 
 

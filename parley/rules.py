@@ -49,6 +49,8 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 # Inactivity gap that ends a session, and lateness allowed after it (seconds).
 SESSION_GAP_SECONDS = 900
 ALLOWED_LATENESS_SECONDS = 300
+# Seconds that a sender's clock may run ahead of the topic's before a stream no longer trusts it.
+CLOCK_AHEAD_SECONDS = 300
 
 # Export bucket prefixes and batch-file names.
 RECORD_EXPORT_PREFIX = "analytic_records/"
