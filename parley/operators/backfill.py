@@ -21,7 +21,7 @@ from parley.operators.sessions import session_aggregates
 from parley.schemas import SESSION_RECORD_COLUMNS
 
 
-def _instant(value: str | datetime):
+def instant(value: str | datetime):
     """A UTC instant literal, independent of the session time zone."""
     if isinstance(value, datetime):
         value = value.strftime("%Y-%m-%dT%H:%M:%S") + "Z"
@@ -35,14 +35,14 @@ def lines_in_range(lines: DataFrame, start, end) -> DataFrame:
     would accept with an event time in the range is kept.  ``start`` may be None.
     """
     stamp = F.from_json("value", "timestamp string")["timestamp"]
-    at = whole_second_instant(stamp)
-    return lines.where(at < _instant(end) if start is None else (at >= _instant(start)) & (at < _instant(end)))
+    at = whole_secondinstant(stamp)
+    return lines.where(at < instant(end) if start is None else (at >= instant(start)) & (at < instant(end)))
 
 
 def in_range(logs: DataFrame, start, end) -> DataFrame:
     """Rows with start <= event_time < end."""
     t = F.col("event_time")
-    return logs.where((t >= _instant(start)) & (t < _instant(end)))
+    return logs.where((t >= instant(start)) & (t < instant(end)))
 
 
 def backfill_range(logs: DataFrame, start, end) -> DataFrame:
@@ -52,14 +52,14 @@ def backfill_range(logs: DataFrame, start, end) -> DataFrame:
 def complete_sessions(logs: DataFrame, cutoff, gap_seconds: int = rules.SESSION_GAP_SECONDS) -> DataFrame:
     """Gap sessions of rows before the cutoff, flagged complete when their
     last row is at least one gap before the cutoff."""
-    before = logs.where(F.col("event_time") < _instant(cutoff))
+    before = logs.where(F.col("event_time") < instant(cutoff))
     g = gap_sessions(before, gap_seconds)
     last = F.col("window_end") - F.make_interval(secs=F.lit(gap_seconds))
     return g.select(
         "session",
         "window_start",
         last.alias("last_event_time"),
-        (F.col("window_end") <= _instant(cutoff)).alias("complete"),
+        (F.col("window_end") <= instant(cutoff)).alias("complete"),
     )
 
 
@@ -67,7 +67,7 @@ def complete_gap_rows(logs: DataFrame, start, end, gap_seconds: int = rules.SESS
     """Rows in [start, end) labelled with ``window_start`` and ``window_last``,
     keeping only gap sessions that end at least one gap before ``end``."""
     labelled = label_gap_sessions(in_range(logs, start, end), gap_seconds)
-    closed = F.col("window_last") + F.make_interval(secs=F.lit(gap_seconds)) <= _instant(end)
+    closed = F.col("window_last") + F.make_interval(secs=F.lit(gap_seconds)) <= instant(end)
     return labelled.where(closed)
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.operators import backfill as backfill_ops
-from parley.operators import compaction, exchanges, gaps, metrics, normalize, predicates, sessions, table_maintenance, transcripts
+from parley.operators import compaction, delivery, exchanges, gaps, metrics, normalize, predicates, sessions, table_maintenance, transcripts
+from parley.plans.workspace import new_run_folder
 from parley.sources import exports, tables
+from parley.streaming.topic import as_log_lines
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,6 +27,18 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.accepted_rows(_parsed(spark, tables_dir))
 
 
+def _stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted rows, parsed once and stored, for jobs whose plans read them in several branches."""
+    return stored(_logs(spark, tables_dir), "logs")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """A DataFrame written to a new shared folder and read back."""
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _logs_between(spark: SparkSession, tables_dir: str, start: str | None, end: str) -> DataFrame:
     """Accepted rows of a time range; payloads of other lines are not decoded."""
     lines = normalize.sink_lines(tables.log_lines(spark, tables_dir))
@@ -184,20 +198,20 @@ def session_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ordered_turns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transcripts.ordered_turns(_logs(spark, tables_dir))
+    return transcripts.ordered_turns(_stored_logs(spark, tables_dir))
 
 
 def transcript_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transcripts.transcript_keys(_logs(spark, tables_dir))
+    return transcripts.transcript_keys(_stored_logs(spark, tables_dir))
 
 
 def fallback_triggers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transcripts.fallback_triggers(_logs(spark, tables_dir))
+    return transcripts.fallback_triggers(_stored_logs(spark, tables_dir))
 
 
 def transcripts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered transcript of every session."""
-    return transcripts.transcripts(_logs(spark, tables_dir))
+    return transcripts.transcripts(_stored_logs(spark, tables_dir))
 
 
 # --- gap sessions ---------------------------------------------------------------
@@ -208,11 +222,11 @@ def gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gap_session_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gaps.gap_session_records(_logs(spark, tables_dir))
+    return gaps.gap_session_records(_stored_logs(spark, tables_dir))
 
 
 def gap_session_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gaps.gap_session_transcripts(_logs(spark, tables_dir))
+    return gaps.gap_session_transcripts(_stored_logs(spark, tables_dir))
 
 # --- reports --------------------------------------------------------------------
 
@@ -221,6 +235,8 @@ def gap_session_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_RANGE_START = "2026-03-09T00:00:00Z"
 DEFAULT_RANGE_END = "2026-03-16T00:00:00Z"
 DEFAULT_EXPORT_PATTERN = "2026-03-14"
+# The message topic holds entries from here on.
+DEFAULT_TOPIC_START = "2026-03-23T00:00:00Z"
 
 
 def daily_session_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,13 +282,19 @@ def turn_exchanges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intent_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often one intent follows another within a visit."""
-    return exchanges.intent_flow(_logs(spark, tables_dir))
+    return exchanges.intent_flow(_stored_logs(spark, tables_dir))
 
 
 def log_type_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.log_type_daily_counts(_logs(spark, tables_dir))
 
 
+def audit_log_delivery(spark: SparkSession, tables_dir: str, start: str = DEFAULT_TOPIC_START) -> DataFrame:
+    """Hours in which entries reached only the topic or only the sink files."""
+    topic = as_log_lines(tables.read_table(spark, tables_dir, tables.LOG_MESSAGES))
+    return delivery.audit_delivery(read_log_files(spark, tables_dir), topic, start)
+
+
 # --- table maintenance ------------------------------------------------------------
 
 
@@ -301,11 +323,11 @@ def audit_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_session_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_maintenance.upsert_session_table(session_records(spark, tables_dir), _history(spark, tables_dir))
+    return table_maintenance.upsert_session_table(stored(session_records(spark, tables_dir), "records"), _history(spark, tables_dir))
 
 
 def upsert_transcript_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table_maintenance.upsert_transcript_table(transcripts_table(spark, tables_dir), _transcript_history(spark, tables_dir))
+    return table_maintenance.upsert_transcript_table(stored(transcripts_table(spark, tables_dir), "transcripts"), _transcript_history(spark, tables_dir))
 
 
 # --- export bucket ------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.time import utc_date
 from parley.operators import backfill as backfill_ops
-from parley.operators import compaction, intents, normalize, sessions, transcripts
+from parley.operators import compaction, erasure, intents, normalize, sessions, transcripts
 from parley.plans import batch, jobs, workspace
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 from parley.sinks import csv_export
@@ -37,7 +37,7 @@ def export_session_csv(spark: SparkSession, tables_dir: str, export_root: str |
 def export_transcript_csv(spark: SparkSession, tables_dir: str, export_root: str | None = None) -> DataFrame:
     """Write one ordered transcript CSV per session and return the files read back."""
     root = export_root or workspace.new_run_folder(spark, "export")
-    rows = transcripts.transcript_rows(transcripts.sequenced_logs(jobs._logs(spark, tables_dir)))
+    rows = transcripts.transcript_rows(transcripts.sequenced_logs(jobs._stored_logs(spark, tables_dir)))
     csv_export.write_transcript_csv(rows, root)
     return csv_export.read_transcript_csv(spark, root)
 
@@ -176,7 +176,7 @@ def backfill_sessions(
     rerunning a range changes nothing.
     """
     folder = backfill_folder(out or workspace.new_run_folder(spark, "backfill"), start, end)
-    logs = jobs._logs_between(spark, tables_dir, start, end)
+    logs = jobs.stored(jobs._logs_between(spark, tables_dir, start, end), "logs")
     kept = backfill_ops.backfill_sessions(logs, start, end)
     kept.write.mode("overwrite").parquet(f"{folder}/records")
     closed = backfill_ops.complete_gap_rows(logs, start, end)
@@ -237,3 +237,30 @@ def suggest_intents(spark: SparkSession, tables_dir: str, out: str | None = None
     checked, right = intents.held_out_accuracy(found)
     LOG.info("suggested intents: %d of %d held-out messages are right", right, checked)
     return found
+
+
+# Stands in for a list of requests: numeric shopper ids that end in an even digit.
+DEFAULT_ERASED_SHOPPERS = r"^[0-9]*[02468]\z"
+
+
+def erase_shoppers(spark: SparkSession, tables_dir: str, ids: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """Write the three stores without everything about the listed shoppers, and return what was removed.
+
+    ``target`` must be a new folder.  It gets the session table, the transcript
+    table and the export objects under their usual names, so that it can take
+    the place of ``tables_dir`` for readers, and for another erasure.  The list
+    of removals is written last: a folder without it is incomplete, and readers
+    that wait for it see all three deletions at once.
+    """
+    target = target or workspace.new_run_folder(spark, "erasure")
+    names = {erasure.RECORDS: tables.RECORD_HISTORY, erasure.TRANSCRIPTS: tables.TRANSCRIPT_HISTORY, erasure.EXPORTS: tables.EXPORT_OBJECTS}
+    records, turns, objects = (tables.read_table(spark, tables_dir, name) for name in names.values())
+    shopper = F.col("ext_shopper_id")
+    listed = shopper.rlike(DEFAULT_ERASED_SHOPPERS) if ids is None else shopper.isin(ids)
+    erased = jobs.stored(erasure.sessions_to_erase(records, objects, listed), "erased-sessions")
+    stores = erasure.with_sessions(records, turns, objects)
+    for store, name in names.items():
+        erasure.kept(stores[store], erased).write.parquet(tables.table_path(target, name))
+    removed = tables.table_path(target, "removals")
+    erasure.removals(stores, erased).write.parquet(removed)
+    return spark.read.parquet(removed)
