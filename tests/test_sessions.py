@@ -1,143 +1,89 @@
-"""Session records and transcripts: worked examples, edge cases, model checks."""
+"""Session records and transcripts: one small made-up session for each rule, and model checks."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 import model
+from parley.functions.time import whole_second_instant
 from parley.operators import normalize, sessions, transcripts
-from parley.schemas import LOG_FIELDS
-
-DEFAULTS = dict(message="", intent="", origin="SITE", event="", log_type="unknown", request_id="",
-                sentiment_score=0.0, sentiment_magnitude=0.0, match_confidence=0.0, feedback_score=0,
-                ext_shopper_id="undefined", raw_payload="")
-
-
-def logs_df(spark, rows, session="Test_Session"):
-    out = []
-    for i, r in enumerate(rows):
-        d = dict(DEFAULTS, session=session, source_file="f", line_no=i)
-        d.update(r)
-        d["event_time"] = datetime.strptime(d["timestamp"][:19], "%Y-%m-%dT%H:%M:%S")
-        out.append(d)
-    cols = ["source_file", "line_no", *LOG_FIELDS, "event_time"]
-    schema = ("source_file string, line_no bigint, session string, message string, intent string, origin string, "
-              "timestamp string, event string, log_type string, request_id string, sentiment_score double, "
-              "sentiment_magnitude double, match_confidence double, feedback_score bigint, ext_shopper_id string, "
-              "raw_payload string, event_time timestamp")
-    return spark.createDataFrame([tuple(d[c] for c in cols) for d in out], schema)
-
-
-def t(hm):
-    return f"2020-10-31T{hm}:00.000Z"
-
-
-# A made-up visit: a late order, one misunderstood question, a rating.
-LATE_ORDER = [
-    dict(timestamp=t("09:00"), log_type="dialogflow_request", event="WELCOME"),
-    dict(timestamp=t("09:01"), log_type="dialogflow_response", message="Welcome to the shop", intent="Greeting", match_confidence=1.0),
-    dict(timestamp=t("09:02"), log_type="dialogflow_request", message="my parcel is late", sentiment_score=-0.5, sentiment_magnitude=0.6),
-    dict(timestamp=t("09:03"), log_type="dialogflow_response", message="It arrives on Friday", intent="order.status", match_confidence=0.8),
-    dict(timestamp=t("09:04"), log_type="dialogflow_request", message="blue or teal?"),
-    dict(timestamp=t("09:05"), log_type="dialogflow_response", message="Please say that again", intent="Default Fallback Intent", match_confidence=0.2),
-    dict(timestamp=t("09:06"), log_type="dialogflow_response", message="Thanks", intent="User Feedback", feedback_score=7, ext_shopper_id="881"),
-]
-
-
-def _records(spark, rows):
-    return sessions.session_records(logs_df(spark, rows)).first().asDict()
-
-
-def _transcript(spark, rows):
-    return [r.asDict() for r in transcripts.transcripts(logs_df(spark, rows)).orderBy("turn_no").collect()]
-
-
-def test_visit_with_one_fallback(spark):
-    rec = _records(spark, LATE_ORDER)
-    assert rec["record_key"] == "Test_Session_2020-10-31T09:00:00.000Z"
-    assert (rec["num_fallback_triggered"], rec["escalated"], rec["origin"], rec["conversation_depth"]) == (1, False, "SITE", 2)
-    assert (rec["csat"], rec["sentiment_score"], rec["ext_shopper_id"]) == (7, -0.15, "881")
-    turns = _transcript(spark, LATE_ORDER)
-    assert [r["turn_no"] for r in turns if r["customer"]] == [3, 5]
-    assert [r["turn_no"] for r in turns if r["fallback_trigger"]] == [5]
-
-
-def test_messaging_visit_that_ends_with_a_person(spark):
-    quiet = [dict(r, origin="BM") for r in LATE_ORDER[:2]]
-    rec = _records(spark, quiet)
-    assert (rec["conversation_depth"], rec["origin"], rec["csat"], rec["escalated"]) == (0, "BM", -1, False)
-    handed_over = [
-        *quiet,
-        dict(timestamp=t("09:30"), log_type="dialogflow_response", message="A colleague takes over", intent="customer.support"),
-        dict(timestamp=t("09:30"), log_type="dialogflow_request", message="a human, please"),
-    ]
-    rec = _records(spark, handed_over)
-    assert (rec["escalated"], rec["conversation_depth"], rec["origin"]) == (True, 1, "BM")
-    # At equal times the request's log type sorts first.
-    assert [r["agent"] or r["customer"] for r in _transcript(spark, handed_over)][2:] == ["a human, please", "A colleague takes over"]
-
-
-def test_fallback_rules_and_wraparound(spark):
-    rows = [
-        dict(timestamp=t("18:00"), intent="Default Fallback Intent"),
-        dict(timestamp=t("18:01"), intent="Fallback Help"),
-        dict(timestamp=t("18:02"), intent="Fallback Fallback"),
-    ]
-    assert _records(spark, rows)["num_fallback_triggered"] == 1
-    assert [r["fallback_trigger"] for r in _transcript(spark, rows)] == [False, False, True]
-    assert [r["fallback_trigger"] for r in _transcript(spark, rows[:1])] == [True]
-
-
-def test_customer_turn_rules(spark):
-    rows = [
-        dict(timestamp=t("18:00"), log_type="dialogflow_request", message="hi"),
-        dict(timestamp=t("18:01"), log_type="dialogflow_request", message="Hi"),
-        dict(timestamp=t("18:02"), log_type="dialogflow_request", event="WELCOME"),
-        dict(timestamp=t("18:03"), log_type="conversation_request", message=None),
-    ]
-    assert _records(spark, rows)["conversation_depth"] == 2
-    tr = _transcript(spark, rows)
-    assert (tr[0]["agent"], tr[1]["customer"], tr[3]["customer"]) == ("hi", "Hi", None)
-
-
-def test_last_values_not_highest(spark):
-    rows = [
-        dict(timestamp=t("18:00"), feedback_score=5, ext_shopper_id="1"),
-        dict(timestamp=t("18:01"), feedback_score=2, ext_shopper_id="2"),
-        dict(timestamp=t("18:02"), feedback_score=0, ext_shopper_id="undefined"),
-    ]
-    rec = _records(spark, rows)
-    assert (rec["csat"], rec["ext_shopper_id"]) == (2, "2")
-
-
-def test_string_order_names_the_key(spark):
-    rows = [
-        dict(timestamp="2020-10-31T18:00:00Z", message="a"),
-        dict(timestamp="2020-10-31T18:00:00.500Z", message="b"),
-    ]
-    assert _records(spark, rows)["record_key"] == "Test_Session_2020-10-31T18:00:00.500Z"
-    assert [r["agent"] for r in _transcript(spark, rows)] == ["b", "a"]
-
-
-@pytest.mark.parametrize("score,expected", [(0.0005, 0.001), (0.0625, 0.062), (-0.0005, -0.001), (0.0, 0.0)])
-def test_sentiment_rounding(spark, score, expected):
-    rows = [dict(timestamp=t("18:00"), log_type="dialogflow_request", message="x", sentiment_score=score, sentiment_magnitude=1.0)]
-    got = _records(spark, rows)["sentiment_score"]
-    assert got == expected and str(got) != "-0.0"
-
-
-def test_large_session_spans_buckets(spark):
-    rows = [dict(timestamp=f"2020-10-{d:02d}T{h:02d}:{m:02d}:00Z", intent="Default Fallback Intent" if (d + h + m) % 7 == 0 else "x")
-            for d in (1, 2) for h in range(0, 24, 3) for m in (0, 20, 40)]
-    df = logs_df(spark, rows)
-    tr = transcripts.transcripts(df).orderBy("turn_no").collect()
-    accepted = [dict(DEFAULTS, session="Test_Session", source_file="f", line_no=i, **r) for i, r in enumerate(rows)]
-    expected = model.session_turns(accepted)
-    assert [r.turn_no for r in tr] == list(range(1, len(rows) + 1))
-    assert [r.fallback_trigger for r in tr] == [e["fallback_trigger"] for e in expected]
+
+ASK, REPLY, HOOK = "dialogflow_request", "dialogflow_response", "conversation_request"
+LOG_ROW = (
+    "session string, line_no long, timestamp string, log_type string, message string, intent string, event string, origin string, "
+    "sentiment_score double, sentiment_magnitude double, feedback_score long, ext_shopper_id string"
+)
+
+
+def row(at, log_type=REPLY, message="", intent="", event="", origin="SITE", score=0.0, magnitude=0.0, rating=0, shopper="undefined"):
+    return f"2031-02-{at}Z", log_type, message, intent, event, origin, score, magnitude, rating, shopper
+
+
+# Session id, which names the rule; its rows as they arrive; and what its record must say.
+RULES = {
+    "key is the smallest stamp as text": ([row("03T07:00:09"), row("03T07:00:09.25")], {"record_key": "2031-02-03T07:00:09.25Z"}),
+    "bare greeting is no turn": ([row("03T07:00:00", ASK, "hi"), row("03T07:00:01", ASK, "hi there")], {"conversation_depth": 1}),
+    "greeting counts in another case": ([row("03T07:00:00", ASK, "HI")], {"conversation_depth": 1}),
+    "welcome event is no turn": ([row("03T07:00:00", ASK, "open", event="WELCOME")], {"conversation_depth": 0}),
+    "webhook request is a turn": ([row("03T07:00:00", HOOK, None)], {"conversation_depth": 1}),
+    "repeated rows count each time": ([row("03T07:00:00", ASK, "size?")] * 3, {"conversation_depth": 3}),
+    "fallback needs a name before it": ([row("03T07:00:00", intent="Fallback"), row("03T07:00:01", intent="No Fallback")], {"num_fallback_triggered": 1}),
+    "fallback is case-sensitive": ([row("03T07:00:00", intent="order - fallback")], {"num_fallback_triggered": 0}),
+    "handover by exact intent": ([row("03T07:00:00", intent="customer.support")], {"escalated": True}),
+    "handover not by a longer intent": ([row("03T07:00:00", intent="customer.support.hours")], {"escalated": False}),
+    "one messaging row sets the channel": ([row("03T07:00:00", origin="BM"), row("03T07:00:01", origin="APP")], {"origin": "BM"}),
+    "other channels are the web": ([row("03T07:00:00", origin="bm")], {"origin": "SITE"}),
+    "last rating counts": ([row("03T07:00:02", rating=3), row("03T07:00:01", rating=9), row("03T07:00:03")], {"csat": 3}),
+    "no rating": ([row("03T07:00:00")], {"csat": -1, "ext_shopper_id": "undefined"}),
+    "last known shopper counts": ([row("03T07:00:02", shopper=""), row("03T07:00:01", shopper="77"), row("03T07:00:03")], {"ext_shopper_id": ""}),
+    "mood is shared among turns": ([row("03T07:00:00", ASK, "a", score=0.5, magnitude=0.5), row("03T07:00:01", ASK, "b")], {"sentiment_score": 0.125}),
+    "mood without turns": ([row("03T07:00:00", score=0.5, magnitude=1.0)], {"sentiment_score": 0.0}),
+    "mood rounds a half to even": ([row("03T07:00:00", ASK, "a", score=0.0625, magnitude=1.0)], {"sentiment_score": 0.062}),
+    "mood rounds by the exact value": ([row("03T07:00:00", ASK, "a", score=-0.0005, magnitude=1.0)], {"sentiment_score": -0.001}),
+    "mood is never minus zero": ([row("03T07:00:00", ASK, "a", score=-0.0001, magnitude=1.0)], {"sentiment_score": 0.0}),
+}
+
+
+def log_rows(spark, by_session):
+    rows = [(name, i, *r) for name, own in by_session.items() for i, r in enumerate(own)]
+    more = {c: F.lit("") for c in ("request_id", "source_file", "raw_payload")}
+    return spark.createDataFrame(rows, LOG_ROW).withColumns({**more, "match_confidence": F.lit(1.0), "event_time": whole_second_instant(F.col("timestamp"))})
+
+
+def test_each_rule_of_session_records(spark):
+    found = {r.session_id: r for r in sessions.session_records(log_rows(spark, {name: rows for name, (rows, _) in RULES.items()})).collect()}
+    assert found.keys() == RULES.keys()
+    for name, (_, expected) in RULES.items():
+        for column, value in expected.items():
+            got = found[name][column].removeprefix(f"{name}_") if column == "record_key" else found[name][column]
+            assert repr(got) == repr(value), name
+
+
+def turns(spark, rows):
+    found = transcripts.transcripts(log_rows(spark, {"x": rows})).orderBy("turn_no").collect()
+    assert [r.turn_no for r in found] == list(range(1, len(rows) + 1))
+    return found
+
+
+def test_turns_follow_the_stamps_as_text_and_split_by_speaker(spark):
+    found = turns(spark, [row("04T11:30:00", message="which one?"), row("04T11:30:00.5", ASK, "lamp"), row("04T11:30:00", ASK, "hi")])
+    # Of equal stamps, the smaller log type comes first.
+    assert [(r.customer, r.agent) for r in found] == [("lamp", ""), ("", "hi"), ("", "which one?")]
+
+
+def test_the_turn_before_a_fallback_triggers_it_also_around_the_end(spark):
+    lost = "Lost - Fallback"
+    assert [r.fallback_trigger for r in turns(spark, [row("04T11:00:00"), row("04T11:59:59"), row("04T12:00:00", intent=lost)])] == [False, True, False]
+    assert [r.fallback_trigger for r in turns(spark, [row("04T11:00:00", intent=lost), row("05T11:00:00")])] == [False, True]
+    assert [r.fallback_trigger for r in turns(spark, [row("04T11:00:00", intent=lost)])] == [True]
+
+
+def test_triggers_of_a_session_over_many_hours(spark):
+    minutes = range(0, 2880, 35)
+    lost = [m % 4 == 0 for m in minutes]
+    rows = [row(f"{5 + m // 1440:02d}T{m // 60 % 24:02d}:{m % 60:02d}:00", intent="Lost - Fallback" if f else "x") for m, f in zip(minutes, lost, strict=True)]
+    assert [r.fallback_trigger for r in turns(spark, rows[::-1])] == [*lost[1:], lost[0]]
 
 
 @pytest.mark.parametrize("table", ["odd", "sf0.001"])
