@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, rank string, n string"
 @pytest.fixture()
 def texts():
     rng = random.Random(8)
-    words = [*"abcdefgh", "New", "YORK", "Éa", "日本", "x\x1fy", "'"]
+    words = [*"abcdefgh", "New", "YORK", "Éa", "日本", "x\x1fy", "'", "en", "fr", "und"]
     fixed = ["in the middle of the night we saw", "a a a a a a", "New York City", "one, two"]
     rows = []
     for i in range(300):
@@ -34,8 +34,8 @@ def test_matches_counting_in_memory(spark, texts, least):
     assert found(spark, texts, least=least) == sorted(collocations([(lang, text) for _, text, lang in texts], least))
 
 
-def test_pairs_that_share_a_bucket_change_nothing(spark, texts):
-    assert found(spark, texts, least=5, most=7, pair_buckets=64) == sorted(collocations([(lang, text) for _, text, lang in texts], 5, 7))
+def test_phrases_that_share_a_bucket_change_nothing(spark, texts):
+    assert found(spark, texts, least=5, most=7, buckets=64) == sorted(collocations([(lang, text) for _, text, lang in texts], 5, 7))
 
 
 def test_no_words(spark):
@@ -45,7 +45,8 @@ def test_no_words(spark):
 def test_passages_that_always_stay_together_become_one_path(spark):
     rows = [(i, f"x{i} we hold these truths to be self evident y{i}. these truths hurt", "en") for i in range(4)]
     docs = phrases._counted_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    edges = phrases.count_edges(docs, phrases.frequent_pairs(docs, 4))
-    nodes = phrases.shorter_counts(edges, Workspace(spark, "test"))[1]
+    work = Workspace(spark, "test")
+    edges = phrases.count_edges(docs, 4, work)
+    nodes = phrases.shorter_counts(edges, work)[1]
     paths = phrases.compact_paths(edges.where("size = 4 and n >= 4"), nodes)
     assert [tuple(r) for r in phrases.fixed_passages(paths).collect()] == [("en", "we hold these truths to be self evident", 4)]
