@@ -8,7 +8,7 @@ duplicates and each object's record order, and writes one header per target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley import rules
@@ -88,6 +88,14 @@ def write_batch_file(rows: DataFrame, columns: list[str], path: str, partitions:
     )
 
 
+def read_batch_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Records of a batch file as verbatim text, without its header."""
+    options = {"escape": '"', "quote": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows = spark.read.options(**options).schema(", ".join(f"`{c}` string" for c in columns)).csv(path)
+    rows = rows.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns))
+    return rows.where(F.struct(*columns) != F.struct(*map(F.lit, columns)))
+
+
 def data_line_counts(selected: DataFrame, pattern: str) -> DataFrame:
     """Per selected object: its batch target and the number of data records."""
     both = csv_records(selected, ["first_column"])

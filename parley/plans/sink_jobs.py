@@ -13,14 +13,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley import rules
 from parley.functions.time import utc_date
 from parley.operators import backfill as backfill_ops
 from parley.operators import compaction, erasure, intents, normalize, sessions, transcripts
 from parley.plans import batch, jobs, workspace
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 from parley.sinks import csv_export
+from parley.sinks import objects as object_sink
 from parley.sinks import tables as table_sink
-from parley.sources import tables
+from parley.sources import exports, tables
 
 LOG = logging.getLogger(__name__)
 
@@ -239,6 +241,34 @@ def suggest_intents(spark: SparkSession, tables_dir: str, out: str | None = None
     return found
 
 
+def merge_exported_sessions(spark: SparkSession, tables_dir: str, pattern: str = "2026-03", out: str | None = None) -> DataFrame:
+    """Export every session to its own two objects, then merge those whose name has ``pattern``.
+
+    Objects go to ``<out>/export`` under their exact names, batch files to
+    ``out``.  A rerun writes the same again.  Returns the merged records, each
+    with its object and the number of its turns in the merged transcripts.
+    """
+    out = out or workspace.new_run_folder(spark, "merged-exports")
+    logs, export = jobs._stored_logs(spark, tables_dir), f"{out}/export"
+    records = sessions.session_aggregates(logs).select(*SESSION_RECORD_COLUMNS, "first_ts")
+    turns = transcripts.transcript_rows(transcripts.sequenced_logs(logs))
+    record_name, turn_name = rules.RECORD_EXPORT_PREFIX + rules.RECORD_FILE_PREFIX, rules.TRANSCRIPT_EXPORT_PREFIX + rules.TRANSCRIPT_FILE_PREFIX
+    lines = csv_export.object_lines(records, SESSION_RECORD_COLUMNS, record_name, "first_ts")
+    lines = lines.unionAll(csv_export.object_lines(turns, TRANSCRIPT_COLUMNS, turn_name, "raw_timestamp", "turn_no"))
+    object_sink.write_objects(lines, export).write.mode("overwrite").parquet(f"{out}/written")
+
+    selected = compaction.select_exports(exports.list_objects(spark, export), pattern)
+    merged = {}
+    for kind, columns in (("analytic", SESSION_RECORD_COLUMNS), ("conversation", TRANSCRIPT_COLUMNS)):
+        path = f"{out}/{compaction.batch_target(kind, pattern)}"
+        compaction.write_batch_file(compaction.batch_rows(selected, kind), columns, path)
+        merged[kind] = compaction.read_batch_file(spark, path, columns)
+    counts = merged["conversation"].groupBy(F.col("record_lookup_key").alias("record_key")).agg(F.count("*").alias("n_turns"))
+    found = merged["analytic"].withColumn("object_name", F.concat(F.lit(record_name), "record_key"))
+    found = exports.typed_records(found, "object_name").join(counts, "record_key", "left")
+    return found.select("object_name", *SESSION_RECORD_COLUMNS, F.coalesce("n_turns", F.lit(0)).cast("long").alias("n_turns"))
+
+
 # Stands in for a list of requests: numeric shopper ids that end in an even digit.
 DEFAULT_ERASED_SHOPPERS = r"^[0-9]*[02468]\z"
 
