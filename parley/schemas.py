@@ -72,3 +72,13 @@ LOG_MESSAGE = T.StructType(
         T.StructField("data", T.BinaryType()),
     ]
 )
+
+
+def ddl(schema: T.StructType) -> str:
+    """A schema as text, to which further columns can be added."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+
+
+# Stored log rows: the raw line's key, then the 14 fields.
+_NUMBERS = {"feedback_score": "long", "sentiment_score": "double", "sentiment_magnitude": "double", "match_confidence": "double"}
+LOG_ROW_DDL = "source_file string, line_no long, " + ", ".join(f"{c} {_NUMBERS.get(c, 'string')}" for c in LOG_FIELDS)

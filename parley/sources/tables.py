@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_LINES = "log_lines"
@@ -23,3 +24,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw sink lines: source_file, line_no, value."""
     return read_table(spark, tables_dir, LOG_LINES).select("source_file", "line_no", "value")
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job writes to, empty as long as nothing is written."""
+    none = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*none.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return none
