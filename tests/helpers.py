@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
+from parley import rules
+from parley.functions.time import whole_second_instant
+from parley.schemas import LOG_ROW_DDL
+
 
 def envelope(ts, trace, log_type, request_id, payload_prefix, payload, extra=None):
     env = {
@@ -55,3 +61,11 @@ def webhook_response(ts, trace, text="ok", event=None, rid="r"):
 def lines_df(spark, values, folder="dialogflow_agent/2026/03/02/10:00:00_10:59:59_S0.json"):
     rows = [(folder, i + 1, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "source_file string, line_no bigint, value string")
+
+
+def typed_logs(spark, rows):
+    """Log rows of one session, "visit", from the fields that matter; numbers are 0 and texts empty elsewhere."""
+    blank = {name: 0 if kind == "long" else 0.0 if kind == "double" else "" for name, kind in (c.split() for c in LOG_ROW_DDL.split(", "))}
+    usual = {"session": "visit", "log_type": "other", "origin": rules.ORIGIN_WEB, "ext_shopper_id": rules.UNDEFINED_SHOPPER}
+    full = [tuple((blank | usual | {"line_no": i} | r).values()) for i, r in enumerate(rows)]
+    return spark.createDataFrame(full, LOG_ROW_DDL).withColumn("event_time", whole_second_instant(F.col("timestamp")))

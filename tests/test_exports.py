@@ -11,7 +11,7 @@ from parley.operators import compaction, normalize, sessions, transcripts
 from parley.schemas import SESSION_RECORD_COLUMNS, TRANSCRIPT_COLUMNS
 from parley.sinks import csv_export
 from parley.sources import exports
-from test_sessions import logs_df
+from helpers import typed_logs
 
 
 def test_transcript_csv_round_trip_keeps_hard_text(spark, data_dir, scratch):
@@ -21,7 +21,7 @@ def test_transcript_csv_round_trip_keeps_hard_text(spark, data_dir, scratch):
     texts += ['say "hi", then leave', 'back\\slash', 'trailing space ', '', 'ünïcødé 你好 👍']
     rows = [dict(timestamp=f"2026-03-02T10:{i // 60:02d}:{i % 60:02d}Z", log_type="dialogflow_request", message=t)
             for i, t in enumerate(texts)]
-    logs = logs_df(spark, rows)
+    logs = typed_logs(spark, rows)
     tr = transcripts.transcript_rows(transcripts.sequenced_logs(logs))
     csv_export.write_transcript_csv(tr, scratch)
     back = csv_export.read_transcript_csv(spark, scratch).orderBy("file_row").collect()

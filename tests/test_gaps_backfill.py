@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import model
 from parley.operators import backfill, gaps, normalize
 from parley.plans import jobs
-from test_sessions import logs_df
+from helpers import typed_logs
 
 
 def _at(seconds):
@@ -20,7 +20,7 @@ def _at(seconds):
 def test_gap_boundary(spark):
     # Pauses of 899 s merge; a pause of exactly 900 s starts a new gap session.
     rows = [dict(timestamp=_at(s)) for s in (0, 899, 1798, 2698)]
-    got = gaps.gap_sessions(logs_df(spark, rows)).orderBy("window_start").collect()
+    got = gaps.gap_sessions(typed_logs(spark, rows)).orderBy("window_start").collect()
     assert [r.n_rows for r in got] == [3, 1]
     assert got[0].window_end == datetime(2026, 3, 2, 10, 0, 0) + timedelta(seconds=1798 + 900)
 
@@ -28,9 +28,9 @@ def test_gap_boundary(spark):
 def test_gap_sessions_across_hour_buckets(spark):
     # A burst every 10 minutes for 30 hours is one gap session spanning many buckets.
     rows = [dict(timestamp=_at(600 * i)) for i in range(180)] + [dict(timestamp=_at(600 * 179 + 900))]
-    got = gaps.gap_sessions(logs_df(spark, rows)).collect()
+    got = gaps.gap_sessions(typed_logs(spark, rows)).collect()
     assert sorted(r.n_rows for r in got) == [1, 180]
-    labelled = gaps.label_gap_sessions(logs_df(spark, rows)).groupBy("window_start").count().collect()
+    labelled = gaps.label_gap_sessions(typed_logs(spark, rows)).groupBy("window_start").count().collect()
     assert sorted(r["count"] for r in labelled) == [1, 180]
 
 
@@ -54,7 +54,7 @@ def test_gap_records_match_model(spark, data_dir, table):
 
 def test_backfill_range_and_complete_sessions(spark):
     rows = [dict(timestamp=_at(s)) for s in (0, 100, 5000, 7000, 7100)]
-    df = logs_df(spark, rows)
+    df = typed_logs(spark, rows)
     start, end = _at(0), _at(7050)
     assert backfill.backfill_range(df, start, end).count() == 4
     cs = {r.window_start: r.complete for r in backfill.complete_sessions(df, end).collect()}
@@ -84,7 +84,7 @@ def test_backfills_filter_lines_before_decoding_payloads(spark, data_dir):
 
 def test_reconcile_backfill_replaces_covered_stream_rows(spark):
     rows = [dict(timestamp=_at(s)) for s in (0, 100, 5000)]
-    df = logs_df(spark, rows)
+    df = typed_logs(spark, rows)
     backfilled = backfill.backfill_sessions(df, _at(0), _at(9000))
     streamed = backfilled.select(
         F.concat(F.col("session_id"), F.lit("_mid")).alias("record_key"),
