@@ -229,7 +229,9 @@ def find_overlaps(
     inside an occurrence of a window, ``overlap_items`` the sorted ids of the
     items with an occurring window.  A null or empty text has no words.
     Items without an id or without words take no part; repeated items count
-    once.  Other columns pass through; those named like a new one are replaced.
+    once.  Very long texts are searched in full, and repeated documents each get
+    a row.  Without documents there are no rows, without items no overlaps.
+    Other columns pass through; those named like a new one are replaced.
     """
     size = benchmark.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))

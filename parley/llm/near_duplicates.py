@@ -284,7 +284,8 @@ def find_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, link_percen
     ``kept`` marks the document that has it.  Texts that are null or without
     words are linked with nothing.  A document without id is linked with
     nothing either and is kept, with a null component.  Rows that repeat an id
-    belong to one group, and each gets a row.
+    belong to one group, and each gets a row.  Very long texts count in full, an
+    empty table gives no rows, and other columns are ignored.
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     found = work.keep(sketches(docs, shingle_words))

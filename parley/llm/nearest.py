@@ -98,7 +98,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_bytes: int =
     smaller id; a row with the query's own id is never its candidate, and
     vectors meet only vectors of their own length.  Rows without id or vector,
     or with a null component, take no part.  A query id that repeats counts
-    once, with its smallest vector; repeated candidate rows each count.
+    once, with its smallest vector; repeated candidate rows each count.  Empty
+    tables give no rows, and other columns are ignored.
 
     Queries are handled in blocks of bounded size, each against all
     candidates; results of several blocks are kept on shared storage.

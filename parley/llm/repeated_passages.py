@@ -79,7 +79,9 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, group_byte
     goes if any window of ``window_words`` words that covers it also occurs in a
     document with a smaller id; windows are judged on the input.  Null and
     empty texts have no words.  Rows that repeat an id don't count as earlier
-    than each other; a document without an id is later than all others.
+    than each other; a document without an id is later than all others.  Very
+    long texts count in full, an empty table gives no rows, and other columns are
+    ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
