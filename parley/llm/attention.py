@@ -8,7 +8,7 @@ descent, so every probability is a sum over a few experts and no pass over the
 vocabulary is needed to score.
 
 Training on a sample gives a starting point.  ``gather`` then sums, over any
-number of texts in any order, what ``learn`` needs to fit the model to them.
+number of texts in any order, what ``learn`` needs to fit the distributions to them.
 """
 
 from __future__ import annotations
@@ -95,7 +95,7 @@ class AttentionModel:
 
         What chooses between experts stays as the sample taught it.  Fitting that
         to all texts as well doubled the work, and changed held-out scores by
-        less than 0.003 a word.
+        about 0.005 a word.
         """
         soft = np.maximum(sums, 0)
         return replace(self, experts=_smooth(soft, soft.sum(axis=1) + 0.5))
