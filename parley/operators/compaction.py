@@ -29,7 +29,7 @@ def _kind():
 
 
 def select_exports(objects: DataFrame, pattern: str) -> DataFrame:
-    """Selected objects (``object_name``, ``kind``, ``size_bytes``, ``body``).
+    """Selected objects (``object_name``, ``kind``, ``size_bytes``, and ``body`` if given).
 
     Fails with ``NoExportsError`` when either prefix holds no object, or no
     object of a prefix matches.  The check is one small aggregate.
@@ -47,7 +47,7 @@ def select_exports(objects: DataFrame, pattern: str) -> DataFrame:
             raise NoExportsError(f"no {kind} export objects found")
         if counts[f"{kind}_selected"] == 0:
             raise NoExportsError(f'no {kind} export objects match the pattern "{pattern}"')
-    return listed.where(selected_flag).select("object_name", "kind", "size_bytes", "body")
+    return listed.where(selected_flag).select("object_name", "kind", "size_bytes", *({"body"} & set(objects.columns)))
 
 
 def batch_rows(selected: DataFrame, kind: str) -> DataFrame:

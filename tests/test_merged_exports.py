@@ -9,6 +9,8 @@ import pytest
 from helpers import agent_response, lines_df, user_request
 from parley.operators.compaction import NoExportsError
 from parley.plans import sink_jobs
+from parley.sinks import objects
+from parley.sources import exports
 
 ODD = ' padded, "quoted"\nsecond line\r\n日本 🙂 '
 
@@ -47,3 +49,11 @@ def test_objects_have_exact_names_and_merge_by_pattern(spark, scratch):
     assert _tree(f"{scratch}/out/export") == written
     with pytest.raises(NoExportsError):
         sink_jobs.merge_exported_sessions(spark, scratch, "2027", f"{scratch}/out")
+
+
+def test_only_named_objects_are_read_and_each_once(spark, scratch):
+    lines = [("a:1", 0, "k,text"), ("a:1", 1, f'1,"{ODD.replace(chr(34), chr(34) * 2)}"'), ("a:1", 2, "2,"), ("b", 0, "k,text"), ("b", 1, "3,x"), ("empty", 0, "k,text")]
+    objects.write_objects(spark.createDataFrame(lines, "object_name string, place long, line string"), scratch).collect()
+    named = spark.createDataFrame([("a:1",), ("a:1",), ("empty",)], "object_name string")
+    found = exports.object_records(named, scratch, ["k", "text"]).orderBy("file_row").collect()
+    assert [tuple(r) for r in found] == [("a:1", 1, "1", ODD), ("a:1", 2, "2", "")]
