@@ -91,3 +91,17 @@ def test_batch_file_has_one_header_and_keeps_order(spark, scratch):
     assert [line.split(",")[2] for line in lines[1:]] == ["c1", "c2", "c3"]
     counts = {r.object_name: r.n_data_lines for r in compaction.data_line_counts(selected, "2026-03-14").collect()}
     assert sorted(counts.values()) == [1, 1, 2]
+
+
+def test_session_files_are_named_by_their_key(spark, scratch):
+    """Made-up session ids with characters that mean something in paths."""
+    ids = ["../up", "50%/a b", "日本"]
+    logs = typed_logs(spark, [dict(session=s, timestamp="2026-03-02T10:00:00Z", message=f'"{s}",\r\nx') for s in ids])
+    csv_export.write_session_csv(sessions.session_aggregates(logs).select(*SESSION_RECORD_COLUMNS, "first_ts"), scratch)
+    csv_export.write_transcript_csv(transcripts.transcript_rows(transcripts.sequenced_logs(logs)), scratch)
+    names = {f"record_{s}_2026-03-02T10%3A00%3A00Z.csv" for s in ("..%2Fup", "50%25%2Fa b", "日本")}
+    assert set(os.listdir(f"{scratch}/analytic_records")) == set(os.listdir(f"{scratch}/conversation_records")) == names
+    assert {r.session_id for r in csv_export.read_session_csv(spark, scratch).collect()} == set(ids)
+    # Any reader of CSV folders takes them, not only the one above.
+    plain = spark.read.csv(f"{scratch}/analytic_records", header=True).collect()
+    assert {r.session_id for r in plain} == set(ids)
