@@ -43,10 +43,12 @@ def customer_messages(exchanges: DataFrame) -> DataFrame:
 
 def _with_features(messages: DataFrame) -> DataFrame:
     """Add ``features``, the hashed words and character triples of each message."""
-    text = F.concat(F.lit(" "), F.regexp_replace("message", r"\p{Nd}", "0"), F.lit(" "))
+    # A column of its own, or the text would be made anew for each of its triples.
+    spaced = messages.withColumn("_text", F.concat(F.lit(" "), F.regexp_replace("message", r"\p{Nd}", "0"), F.lit(" ")))
+    text = F.col("_text")
     words = F.filter(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
     triples = F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda i: F.substring(text, i, F.lit(3)))
-    terms = messages.withColumn("_terms", F.concat(words, triples))
+    terms = spaced.withColumn("_terms", F.concat(words, triples)).drop("_text")
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms).drop("_terms")
 
 

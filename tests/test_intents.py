@@ -42,6 +42,14 @@ def test_most_held_out_messages_get_the_right_intent(spark, data_dir):
     assert missed and all(missed)
 
 
+def test_many_tasks_share_the_learning(spark, data_dir, monkeypatch):
+    read = []
+    suggest = intents.suggest_intents
+    monkeypatch.setattr(intents, "suggest_intents", lambda messages: (read.append(len(messages.inputFiles())), suggest(messages))[1])
+    sink_jobs.suggest_intents(spark, f"{data_dir}/sf0.001")
+    assert read[0] > 1
+
+
 def test_log_table_keeps_quarantined_lines_of_other_folders(spark, scratch):
     days = ["2026/03/02", "2026/03/03"]
     for day in days:
