@@ -83,7 +83,9 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str) -> int | None:
     if files.isEmpty():
         return None
 
-    parsed = normalize.parse_log_lines(lines)
+    # New files may lie close together in a table of lines, where few tasks would read and parse them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parsed = normalize.parse_log_lines(lines.repartition(tasks, *normalize.LINE_KEY))
     rejected = F.col("reject_reason").isNotNull()
     kept = parsed.select(*normalize.LINE_KEY, *LOG_FIELDS, F.when(rejected, F.col("value")).alias("value"), "reject_reason", _bucket("session"))
     writer = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(WRITERS))

@@ -40,6 +40,14 @@ def test_each_run_reports_new_and_changed_sessions(spark, scratch):
     assert sorted((r.run, r.line_no) for r in refresh.quarantine(spark, scratch).collect()) == [(1, 3), (2, 3)]
 
 
+def test_many_tasks_parse_new_files_that_lie_close_together(spark, scratch, monkeypatch):
+    seen, parse = [], normalize.parse_log_lines
+    monkeypatch.setattr(normalize, "parse_log_lines", lambda lines: (seen.append(lines.rdd.getNumPartitions()), parse(lines))[1])
+    rows = _file("02", *(user_request("2026-03-02T10:00:00Z", f"s{i}", "x") for i in range(20)))
+    assert refresh.refresh(spark, spark.createDataFrame(rows, LINE).coalesce(1), scratch) == 1
+    assert seen == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def test_final_tables_equal_a_full_run(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     refresh.refresh_sessions(spark, folder, ("2026/03/16",), scratch)
